@@ -77,10 +77,14 @@ def same_day_connections(current: DataFrame, min_gap: int = 45, max_gap: int = 1
     ev = arrivals.union(departures)
     day = Window.partitionBy("h", "dt").orderBy("t")
     same = Window.partitionBy("h", "dt", "other").orderBy("t")
-    fwd_all = F.sum("is_dep").over(day.rangeBetween(min_gap, max_gap))
-    fwd_same = F.sum("is_dep").over(same.rangeBetween(min_gap, max_gap))
-    back_all = F.sum(1 - F.col("is_dep")).over(day.rangeBetween(-max_gap, -min_gap))
-    back_same = F.sum(1 - F.col("is_dep")).over(same.rangeBetween(-max_gap, -min_gap))
+    def count_in(flag, w):
+        # A frame holding no rows sums to NULL; it counts none.
+        return F.coalesce(F.sum(flag).over(w), F.lit(0))
+
+    fwd_all = count_in(F.col("is_dep"), day.rangeBetween(min_gap, max_gap))
+    fwd_same = count_in(F.col("is_dep"), same.rangeBetween(min_gap, max_gap))
+    back_all = count_in(1 - F.col("is_dep"), day.rangeBetween(-max_gap, -min_gap))
+    back_same = count_in(1 - F.col("is_dep"), same.rangeBetween(-max_gap, -min_gap))
     counted = ev.withColumns({"_fa": fwd_all, "_fs": fwd_same, "_ba": back_all, "_bs": back_same})
     per = counted.groupBy("h").agg(
         F.sum(F.when(F.col("is_dep") == 0, F.col("_fa") - F.col("_fs"))).alias("connections"),

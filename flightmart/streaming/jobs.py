@@ -168,9 +168,6 @@ def scheduled_departure(dt: F.Column, clock: F.Column) -> F.Column:
     return F.timestamp_add("MINUTE", clock_minutes(clock), dt.cast("timestamp_ntz"))
 
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _instant(dt: F.Column, clock: F.Column) -> F.Column:
     """The same wall-clock time as an instant read as UTC, whatever the
     session time zone (watermarks need a zone-aware timestamp)."""
@@ -178,7 +175,8 @@ def _instant(dt: F.Column, clock: F.Column) -> F.Column:
 
 
 def _wall_clock(instant: F.Column) -> F.Column:
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
 
 
 def airport_hourly_delays(source: DataFrame, root: str, checkpoint: str, lateness_days: int = 3,
