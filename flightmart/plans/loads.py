@@ -10,6 +10,8 @@ an empty partition reads as NULL).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,20 +123,26 @@ def append_deliveries(deliveries: DataFrame, root: str) -> None:
     append_partitioned(derive_fact(deliveries), table_path(root, FACT), "dt")
 
 
-LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
+LEDGER_SCHEMA = T.StructType([T.StructField("load_id", T.StringType()),
+                              T.StructField("source_file", T.StringType()),
                               T.StructField("received_at", T.TimestampNTZType())])
 
+RESUMED_FACT = T.StructType(FCT_FLIGHTS.fields + [T.StructField("source_file", T.StringType()),
+                                                  T.StructField("load_id", T.StringType())])
+
 
 def resume_fact_appends(spark: SparkSession, raw: DataFrame, root: str, days_per_run: int | None = None) -> int:
     """Append every delivery not yet recorded as loaded, then record it.
 
-    The fact is stored partitioned by (dt, source_file).  Pending deliveries
-    are taken in received_at order, ``days_per_run`` delivery days at a time
-    (all at once by default); each group is written with dynamic partition
-    overwrite and only then recorded in the ledger.  A stop at any point,
-    during the write included, therefore leaves at worst a group that the
-    next run writes again, replacing its own partitions: no delivery is lost
-    or doubled.  Returns the number of deliveries loaded by this call.
+    Each group of pending deliveries (taken in received_at order,
+    ``days_per_run`` delivery days at a time, all at once by default) gets a
+    fresh load id: its fact rows are appended by dt carrying that id, and only
+    then are the deliveries recorded in the ledger under the id.  Readers see
+    only rows of recorded loads (``read_resumed_fact``).  A stop at any point,
+    during the append included, leaves at worst rows of an unrecorded load,
+    which stay invisible; the next run appends those deliveries again under a
+    new id.  So no delivery is lost or doubled, and nothing is ever deleted.
+    Returns the number of deliveries loaded by this call.
     """
     ledger = read_stored(spark, root, LEDGER, LEDGER_SCHEMA)
     files = raw.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
@@ -149,47 +157,47 @@ def resume_fact_appends(spark: SparkSession, raw: DataFrame, root: str, days_per
         if offset is not None:
             start = F.date_add(F.lit(span["lo"]), offset)
             group = pending.where((F.col("_day") >= start) & (F.col("_day") < F.date_add(start, days_per_run)))
+        load_id = uuid.uuid4().hex
         rows = raw.join(group.select("source_file"), "source_file", "left_semi")
-        replace_partitions(derive_fact(rows, keep=("source_file",)), table_path(root, FACT), ["dt", "source_file"])
-        group.select("source_file", "received_at").coalesce(1).write.mode("append").parquet(
-            table_path(root, LEDGER))
+        fact = derive_fact(rows, keep=("source_file",)).withColumn("load_id", F.lit(load_id))
+        append_partitioned(fact, table_path(root, FACT), "dt")
+        (group.select(F.lit(load_id).alias("load_id"), "source_file", "received_at").coalesce(1)
+         .write.mode("append").parquet(table_path(root, LEDGER)))
     return span["n"]
 
 
-RESUMED_FACT = T.StructType(FCT_FLIGHTS.fields + [T.StructField("source_file", T.StringType())])
-
-
 def read_resumed_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact stored by ``resume_fact_appends``, with source_file."""
-    return read_stored(spark, root, FACT, RESUMED_FACT)
+    """The fact stored by ``resume_fact_appends``: rows of recorded loads only."""
+    fact = read_stored(spark, root, FACT, RESUMED_FACT)
+    done = read_stored(spark, root, LEDGER, LEDGER_SCHEMA).select("load_id").distinct()
+    return join_dimension(fact, done, "load_id", "left_semi").drop("load_id")
 
 
 CURRENT_SCHEMA = T.StructType(
     [f for f in FCT_FLIGHTS.fields if f.name in CURRENT_COLUMNS]
-    + [T.StructField("received_at", T.TimestampNTZType())])
+    + [T.StructField("received_at", T.TimestampNTZType()), T.StructField("month", T.DateType())])
 
 
 def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple[str, ...] = ()) -> None:
     """Merge derived flight rows (with received_at) into the stored
     current-flights table by pk.
 
-    The table is partitioned by dt, and pk embeds dt, so all versions of a key
-    share a partition.  Only the dt partitions the rows touch are read,
+    The table is partitioned by the month of dt; pk embeds dt, so all versions
+    of a key share a partition.  Only the months the rows touch are read,
     merged (latest received_at wins, same tie rule as ``latest_versions``),
     materialised and replaced; merging the same rows again changes nothing.
+    Late deliveries spread over weeks, so a day's merge rewrites about the
+    same share of the table whether partitions are days or months, and months
+    keep the file count small.
     """
-    schema = CURRENT_SCHEMA
-    cols = [c for c in schema.fieldNames()]
-    incoming = latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
-    stored = read_stored(spark, root, CURRENT, schema)
-    touched = incoming.select("dt").distinct()
-    old = join_dimension(stored, touched, stored["dt"].eqNullSafe(touched["dt"]), "left_semi")
-    merged = materialize(latest_versions(old.union(incoming)).select(*_partition_last(cols)))
-    replace_partitions(merged, table_path(root, CURRENT), "dt")
-
-
-def _partition_last(cols: list[str]) -> list[str]:
-    return [c for c in cols if c != "dt"] + ["dt"]
+    cols = [c for c in CURRENT_SCHEMA.fieldNames() if c != "month"]
+    incoming = (latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
+                .withColumn("month", F.trunc("dt", "month")))
+    stored = read_stored(spark, root, CURRENT, CURRENT_SCHEMA)
+    touched = incoming.select("month").distinct()
+    old = join_dimension(stored, touched, stored["month"].eqNullSafe(touched["month"]), "left_semi")
+    merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
+    replace_partitions(merged, table_path(root, CURRENT), "month")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
