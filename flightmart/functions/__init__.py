@@ -3,6 +3,7 @@
 from flightmart.functions.scalar import (
     AIRPORT_TYPE_RANKS,
     DELAY_CAUSES,
+    cause_label,
     clock_minutes,
     clock_text,
     composite_key,
@@ -23,6 +24,7 @@ from flightmart.functions.scalar import (
 __all__ = [
     "AIRPORT_TYPE_RANKS",
     "DELAY_CAUSES",
+    "cause_label",
     "clock_minutes",
     "clock_text",
     "composite_key",

@@ -84,11 +84,7 @@ def clock_text(c: Column | str) -> Column:
     5 gives '00:05', 2400 gives '24:00', 2575 gives '25:75'; NULL stays NULL.
     """
     c = _col(c)
-    padded = F.format_string("%04d", c)
-    return F.when(
-        c.isNotNull(),
-        F.concat(F.substring(padded, 1, 2), F.lit(":"), padded.substr(F.lit(3), F.length(padded))),
-    )
+    return F.when(c.isNotNull(), F.regexp_replace(F.format_string("%04d", c), "^(..)", "$1:"))
 
 
 def clock_minutes(c: Column | str) -> Column:
@@ -130,7 +126,13 @@ def main_cause(causes: dict[str, Column] | None = None) -> Column:
     """
     if causes is None:
         causes = {label: to_int(raw) for label, raw in DELAY_CAUSES}
-    largest = F.greatest(*causes.values())
+    return cause_label(causes, F.greatest(*causes.values()))
+
+
+def cause_label(causes: dict[str, Column], largest: Column) -> Column:
+    """Label of the first cause equal to ``largest``; NULL when ``largest``
+    is NULL or 0.  Pass ``largest`` as a column already computed so it is
+    evaluated once per row."""
     out = F.when(largest.isNull() | (largest == 0), F.lit(None).cast("string"))
     for label, value in causes.items():
         out = out.when(value == largest, F.lit(label))

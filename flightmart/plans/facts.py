@@ -7,15 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions import (
-    clock_text,
-    composite_key,
-    main_cause,
-    numeric_flag,
-    positive_flag,
-    to_int,
-    to_iso_date,
-)
+from flightmart.functions import DELAY_CAUSES, cause_label, clock_text, composite_key, to_int, to_iso_date
 from flightmart.operators import best_per_key
 from flightmart.sources.schemas import FACT_COLUMNS
 
@@ -34,34 +26,46 @@ class FactKeyError(ValueError):
     """The fact's composite key repeats or is NULL."""
 
 
+# Raw numeric columns of a flight row, read once each with ``to_int``.
+NUMERIC_SOURCES = ("op_carrier_fl_num", "crs_dep_time", "dep_time", "crs_arr_time", "arr_time", "wheels_off",
+                   "wheels_on", "air_time", "crs_elapsed_time", "actual_elapsed_time", "dep_delay", "cancelled",
+                   "carrier_delay", "weather_delay", "nas_delay", "security_delay")
+CLOCKS = (("crs_departure_time", "crs_dep_time"), ("departure_time", "dep_time"),
+          ("crs_arrival_time", "crs_arr_time"), ("arrival_time", "arr_time"),
+          ("wheels_off_time", "wheels_off"), ("wheels_on_time", "wheels_on"))
+
+
 def derive_fact(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fact rows of raw flight rows: one per input row, none filtered.
 
     Typed columns, 'hh:mm' clocks, delay flags, the main delay cause and the
-    composite key ``pk``; raw columns named in ``keep`` ride along.
+    composite key ``pk``; raw columns named in ``keep`` ride along.  Each raw
+    number is parsed once, in a first projection; clocks and flags read the
+    parsed columns, so the parse is never repeated inside conditional
+    branches (where Spark would not share it).
     """
-    dep_delay = to_int("dep_delay")
-    typed = raw.select(
-        to_iso_date("fl_date").alias("dt"),
+    n = {c: F.col(f"_n_{c}") for c in NUMERIC_SOURCES}
+    parsed = raw.select(
+        to_iso_date("fl_date").alias("dt"), "op_carrier", "origin", "dest", "cancellation_code",
+        *[to_int(c).alias(f"_n_{c}") for c in NUMERIC_SOURCES], *keep)
+    causes = {label: n[col] for label, col in DELAY_CAUSES}
+    staged = parsed.withColumn("_largest", F.greatest(*causes.values()))
+    typed = staged.select(
+        "dt",
         F.col("op_carrier").alias("airline_iata_code"),
-        to_int("op_carrier_fl_num").alias("flight_number"),
+        n["op_carrier_fl_num"].alias("flight_number"),
         F.col("origin").alias("origin_airport"),
         F.col("dest").alias("destination_airport"),
-        clock_text(to_int("crs_dep_time")).alias("crs_departure_time"),
-        clock_text(to_int("dep_time")).alias("departure_time"),
-        clock_text(to_int("crs_arr_time")).alias("crs_arrival_time"),
-        clock_text(to_int("arr_time")).alias("arrival_time"),
-        clock_text(to_int("wheels_off")).alias("wheels_off_time"),
-        clock_text(to_int("wheels_on")).alias("wheels_on_time"),
-        to_int("air_time").alias("air_time"),
-        to_int("crs_elapsed_time").alias("crs_elapsed_time"),
-        to_int("actual_elapsed_time").alias("actual_elapsed_time"),
-        dep_delay.alias("delay_time"),
-        F.coalesce(dep_delay > 0, F.lit(False)).alias("is_delayed"),
-        positive_flag("carrier_delay").alias("delay_is_carrier"),
-        numeric_flag("cancelled").alias("is_cancelled"),
-        F.col("cancellation_code"),
-        main_cause().alias("main_delay_reason"),
+        *[clock_text(n[src]).alias(name) for name, src in CLOCKS],
+        n["air_time"].alias("air_time"),
+        n["crs_elapsed_time"].alias("crs_elapsed_time"),
+        n["actual_elapsed_time"].alias("actual_elapsed_time"),
+        n["dep_delay"].alias("delay_time"),
+        F.coalesce(n["dep_delay"] > 0, F.lit(False)).alias("is_delayed"),
+        F.coalesce(n["carrier_delay"] > 0, F.lit(False)).alias("delay_is_carrier"),
+        (n["cancelled"] == 1).alias("is_cancelled"),
+        "cancellation_code",
+        cause_label(causes, F.col("_largest")).alias("main_delay_reason"),
         *keep,
     )
     pk = composite_key("dt", "crs_departure_time", "airline_iata_code", "flight_number")
