@@ -84,7 +84,12 @@ def clock_text(c: Column | str) -> Column:
     5 gives '00:05', 2400 gives '24:00', 2575 gives '25:75'; NULL stays NULL.
     """
     c = _col(c)
-    return F.when(c.isNotNull(), F.regexp_replace(F.format_string("%04d", c), "^(..)", "$1:"))
+    # Clocks 0 to 9999 (all real ones) are built from integer parts; other
+    # values take the general, slower text formatting.
+    hours = F.lpad((c / 100).cast("int").cast("string"), 2, "0")
+    minutes = F.lpad((c % 100).cast("string"), 2, "0")
+    general = F.regexp_replace(F.format_string("%04d", c), "^(..)", "$1:")
+    return F.when((c >= 0) & (c <= 9999), F.concat(hours, F.lit(":"), minutes)).when(c.isNotNull(), general)
 
 
 def clock_minutes(c: Column | str) -> Column:

@@ -89,6 +89,21 @@ def read_airport_codes(spark: SparkSession, path: str, fmt: str = "parquet", **o
     return read_declared(spark, path, schemas.RAW_AIRPORTS, fmt, what="airport codes", **options)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the input gives fewer splits.
+
+    A table stored as a few large row groups is scanned by a few tasks, and
+    every narrow step after the scan (all the parsing) inherits that.  When
+    the scan has fewer partitions than the default parallelism the rows are
+    dealt round-robin over that many partitions.  The deal names no column,
+    so Catalyst still prunes the scan to the columns a job reads.  An input
+    with enough splits (any large table) is left as it is, so no shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 class RawTables:
     """The three raw inputs stored as Parquet tables under one root."""
 
@@ -97,7 +112,7 @@ class RawTables:
         self.root = root
 
     def flights(self) -> DataFrame:
-        return read_flight_records(self.spark, table_path(self.root, "flight_records"))
+        return spread(read_flight_records(self.spark, table_path(self.root, "flight_records")))
 
     def flights_as_stored(self) -> DataFrame:
         """The flight table exactly as stored: empty text is kept."""

@@ -42,8 +42,9 @@ def test_to_float_and_dates(spark, ansi):
 
 
 def test_clock_text(spark, ansi):
-    got = values(spark, lambda c: clock_text(to_int(c)), ["5", "2400.0", "930", "2575", None, "x"])
-    assert got == ["00:05", "24:00", "09:30", "25:75", None, None]
+    got = values(spark, lambda c: clock_text(to_int(c)), ["5", "2400.0", "930", "2575", None, "x", "0", "999",
+                                                         "12345", "-5"])
+    assert got == ["00:05", "24:00", "09:30", "25:75", None, None, "00:00", "09:99", "12:345", "-0:05"]
     assert values(spark, clock_minutes, ["00:05", "24:00", "09:30", None]) == [5, 1440, 570, None]
 
 

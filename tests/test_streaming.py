@@ -90,8 +90,10 @@ def test_quarantine_and_enrichment(spark, workdir):
 
     run_in_two_goes(spark, workdir, start)
     late = spark.read.parquet(f"{workdir}/q").collect()
-    assert [(r.op_carrier_fl_num, r.lag_days) for r in late] == [("4", 64)]
-    assert spark.read.parquet(f"{workdir}/fct").count() == 7
+    # Late: received after flight date + 3 days at 00:00 (the third delivery
+    # arrives at 03:00 on the fifth for flights of the second).
+    assert sorted((r.op_carrier_fl_num, r.lag_days) for r in late) == [("1", 3), ("4", 64), ("5", 3)]
+    assert spark.read.parquet(f"{workdir}/fct").count() == 8 - 3
     reg = dimensions.dim_airlines(airlines(spark, [{"airline_id": "1", "name": "One", "iata": "AA", "active": "Y"}]))
     raw = run_in_two_goes(spark, f"{workdir}/e", lambda s: [
         streaming.enrich_airlines(s, reg, f"{workdir}/enriched", f"{workdir}/e/ckpt")])
