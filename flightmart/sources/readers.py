@@ -68,14 +68,24 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_flight_records(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """Raw flight rows; every business field is text, received_at a timestamp."""
+    """Raw flight rows; every business field is text, received_at a timestamp.
+
+    Parquet tables carry source_file and received_at.  Delivered CSV files
+    (``path`` may be a glob over many files, read as one table, repeats kept)
+    get them from the file itself: its path, and its modification time as the
+    arrival time (wall clock in UTC).
+    """
     if fmt == "csv":
         text = T.StructType([T.StructField(n, T.StringType()) for n in schemas.FLIGHT_TEXT_COLUMNS
                              if n != "source_file"])
-        df = read_declared(spark, path, text, "csv", what="flight rows", **options)
-        return (df.withColumn("source_file", F.input_file_name())
-                .withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-                .select(*schemas.RAW_FLIGHTS.fieldNames()))
+        header = spark.read.options(header=True, **options).csv(path).columns
+        _check_columns(header, text, "flight rows")
+        in_file_order = T.StructType([T.StructField(n, T.StringType()) for n in header])
+        df = (spark.read.options(header=True, enforceSchema=False, **options).schema(in_file_order).csv(path)
+              .select("*", F.col("_metadata.file_path").alias("source_file"),
+                      F.to_utc_timestamp(F.col("_metadata.file_modification_time"),
+                                         F.current_timezone()).cast("timestamp_ntz").alias("received_at")))
+        return empty_as_null(df, schemas.RAW_FLIGHTS)
     return read_declared(spark, path, schemas.RAW_FLIGHTS, fmt, what="flight rows", **options)
 
 

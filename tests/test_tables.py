@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from flightmart.plans import dimensions, facts
 from tests.helpers import airlines, airports, flight, flights
@@ -137,3 +138,44 @@ def test_csv_read_by_header_and_reordered_file_fails(spark, workdir):
 
     with pytest.raises(MissingColumnsError, match="active"):
         read_airline_registry(spark, f"{workdir}/airlines.csv", fmt="csv")
+
+
+def test_csv_deliveries_and_json_airports_round_trip(spark, workdir):
+    import os
+
+    from flightmart.sources import read_airport_codes, read_flight_records
+
+    header = ("fl_date,op_carrier,op_carrier_fl_num,origin,dest,crs_dep_time,dep_time,dep_delay,taxi_out,"
+              "wheels_off,wheels_on,taxi_in,crs_arr_time,arr_time,arr_delay,cancelled,cancellation_code,diverted,"
+              "crs_elapsed_time,actual_elapsed_time,air_time,distance,carrier_delay,weather_delay,nas_delay,"
+              "security_delay,late_aircraft_delay,extra")
+    os.makedirs(f"{workdir}/flights/2023/01/03")
+    for i, line in enumerate(["2023-01-02,AA,1,AAA,BBB,5,2400.0,-5.0,,,,,115,,,0.0,,0.0,,,,,,,,,,x",
+                              "2023-01-02,AA,1,AAA,BBB,5,2400.0,-5.0,,,,,115,,,0.0,,0.0,,,,,,,,,,x"]):
+        with open(f"{workdir}/flights/2023/01/03/batch_{i}.csv", "w") as f:
+            f.write(header + "\n" + line + "\n")
+    raw = read_flight_records(spark, f"{workdir}/flights/*/*/*/*.csv", fmt="csv")
+    rows = facts.derive_fact(raw, keep=("source_file", "received_at")).collect()
+    assert len(rows) == 2 and {r.pk for r in rows} == {"2023-01-0200:05AA1"}
+    assert {os.path.basename(r.source_file) for r in rows} == {"batch_0.csv", "batch_1.csv"}
+    assert all(r.received_at is not None and r.departure_time == "24:00" for r in rows)
+    with open(f"{workdir}/airports.json", "w") as f:
+        f.write('{"ident":"A1","iata_code":"AAA","name":"Big","type":"large_airport","elevation_ft":13,'
+                '"coordinates":"-73.5, 40.25","iso_country":"NA","continent":"NA","iso_region":"NA-1"}\n')
+        f.write('{"ident":"A2","iata_code":"","name":"Blank","type":"closed","iso_country":"NA",'
+                '"continent":"NA","iso_region":"NA-1"}\n')
+    codes = read_airport_codes(spark, f"{workdir}/airports.json", fmt="json")
+    dim = dimensions.dim_airports(codes).collect()
+    assert [(r.iata_code, r.elevation, r.iso_country) for r in dim] == [("AAA", 13, "NA")]
+
+
+def test_current_flights_ignore_row_order_and_partitioning(spark, data_dir):
+    import os
+
+    from flightmart.sources import RawTables
+
+    raw = RawTables(spark, os.path.join(data_dir, "sf0.001")).flights()
+    a = sorted(tuple(r) for r in facts.current_flights(raw).collect())
+    shuffled = raw.orderBy(F.rand(seed=3)).repartition(5)
+    b = sorted(tuple(r) for r in facts.current_flights(shuffled).collect())
+    assert a == b
