@@ -225,6 +225,10 @@ def sampled_delay_rate(spark, root):
     return analytics.sampled_delay_rate(_current(spark, root))
 
 
+def airline_on_time_trend(spark, root):
+    return analytics.airline_on_time_trend(_current(spark, root))
+
+
 def schedule_padding_by_route(spark, root):
     return analytics.schedule_padding_by_route(_current(spark, root))
 

@@ -276,6 +276,12 @@ ON_TIME_STREAKS = _q("""WITH d AS (SELECT airline_iata_code, dt, count_if(is_del
   streak_start) AS rn FROM runs) WHERE rn = 1)
   SELECT a.airline_iata_code, coalesce(b.streak_days, 0) AS streak_days, b.streak_start
   FROM (SELECT DISTINCT airline_iata_code FROM d) a LEFT JOIN best b ON b.airline_iata_code = a.airline_iata_code""")
+AIRLINE_ON_TIME_TREND = _q("""WITH m AS (SELECT airline_iata_code, CAST(year(dt) AS INTEGER) AS year,
+  CAST(month(dt) AS INTEGER) AS month, count(*) AS flights, count_if(is_delayed) / count(*) AS delay_rate
+  FROM cur WHERE dt IS NOT NULL GROUP BY ALL)
+  SELECT a.*, p.delay_rate AS prev_year_delay_rate, a.delay_rate - p.delay_rate AS change FROM m a
+  LEFT JOIN m p ON p.airline_iata_code IS NOT DISTINCT FROM a.airline_iata_code AND p.month = a.month
+  AND p.year = a.year - 1""")
 SCHEDULE_PADDING_BY_ROUTE = _q("""SELECT origin_airport, destination_airport, count(*) AS flights,
   avg(crs_elapsed_time) AS avg_scheduled, avg(actual_elapsed_time) AS avg_actual,
   avg(crs_elapsed_time) - avg(actual_elapsed_time) AS avg_padding,
@@ -453,6 +459,7 @@ ORACLE_SQL: dict[str, str] = {
     "storm_days": STORM_DAYS,
     "airport_delay_anomalies": AIRPORT_DELAY_ANOMALIES,
     "on_time_streaks": ON_TIME_STREAKS,
+    "airline_on_time_trend": AIRLINE_ON_TIME_TREND,
     "schedule_padding_by_route": SCHEDULE_PADDING_BY_ROUTE,
     "route_distance_bands": ROUTE_DISTANCE_BANDS,
     "route_distance_check": ROUTE_DISTANCE_CHECK,

@@ -354,3 +354,17 @@ def schedule_padding_by_route(current: DataFrame) -> DataFrame:
         F.avg((F.col("actual_elapsed_time") < F.col("crs_elapsed_time")).cast("int")).alias("early_share"))
     return g.select("origin_airport", "destination_airport", "flights", "avg_scheduled", "avg_actual",
                     (F.col("avg_scheduled") - F.col("avg_actual")).alias("avg_padding"), "early_share")
+
+
+def airline_on_time_trend(current: DataFrame) -> DataFrame:
+    """Monthly delay rate per airline with the change against the same month
+    one year earlier (NULL when the airline had no flights then)."""
+    monthly = (current.where(F.col("dt").isNotNull())
+               .groupBy("airline_iata_code", F.year("dt").alias("year"), F.month("dt").alias("month"))
+               .agg(F.count(F.lit(1)).alias("flights"), F.count_if("is_delayed").alias("_d"))
+               .withColumn("delay_rate", F.col("_d") / F.col("flights")))
+    w = Window.partitionBy("airline_iata_code", "month").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("delay_rate").over(w))
+    out = monthly.withColumn("prev_year_delay_rate", prev)
+    return out.select("airline_iata_code", "year", "month", "flights", "delay_rate", "prev_year_delay_rate",
+                      (F.col("delay_rate") - F.col("prev_year_delay_rate")).alias("change"))
