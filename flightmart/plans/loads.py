@@ -44,6 +44,22 @@ def read_stored(spark: SparkSession, root: str, name: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def touched_partitions(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """Stored rows of the partitions that ``incoming`` touches.
+
+    The touched values are few (one per partition in the batch), so they are
+    collected and applied as a literal filter on the partition column, which
+    Spark prunes at planning time: only those partition folders are listed
+    and read, however large the stored table is.
+    """
+    values = [r[0] for r in incoming.select(column).distinct().collect()]
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return stored.where(cond)
+
+
 def store_dim_airlines(df: DataFrame, root: str) -> None:
     """Replace the stored airline dimension, partitioned by country."""
     overwrite_partitioned(df, table_path(root, "dim_airlines"), "country")
@@ -193,9 +209,8 @@ def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple
     cols = [c for c in CURRENT_SCHEMA.fieldNames() if c != "month"]
     incoming = (latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
                 .withColumn("month", F.trunc("dt", "month")))
-    stored = read_stored(spark, root, CURRENT, CURRENT_SCHEMA)
-    touched = incoming.select("month").distinct()
-    old = join_dimension(stored, touched, stored["month"].eqNullSafe(touched["month"]), "left_semi")
+    incoming = materialize(incoming)
+    old = touched_partitions(read_stored(spark, root, CURRENT, CURRENT_SCHEMA), incoming, "month")
     merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
     replace_partitions(merged, table_path(root, CURRENT), "month")
 

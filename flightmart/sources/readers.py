@@ -110,8 +110,14 @@ def spread(df: DataFrame) -> DataFrame:
     with enough splits (any large table) is left as it is, so no shuffle is
     added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect)
+        # leave the layout to the server.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 class RawTables:
@@ -149,6 +155,9 @@ class RawTables:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a directory on its (Hadoop) file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.getFileStatus(jpath).isDirectory())
+    try:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(jpath).isDirectory())
+    except AttributeError:
+        return not path.endswith(".parquet")

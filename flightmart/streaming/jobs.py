@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.functions import clock_minutes, to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.facts import derive_fact
-from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, read_stored
+from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, read_stored, touched_partitions
 from flightmart.sources.readers import table_path
 from flightmart.sources.writers import materialize, replace_partitions
 
@@ -105,9 +105,7 @@ def replace_keys(spark: SparkSession, batch: DataFrame, root: str, name: str, sc
     and rewritten; applying the same batch twice gives the same table."""
     cols = schema.fieldNames()
     batch = materialize(batch.select(*cols))
-    stored = read_stored(spark, root, name, schema)
-    touched = batch.select(partition).distinct()
-    old = join_dimension(stored, touched, stored[partition].eqNullSafe(touched[partition]), "left_semi")
+    old = touched_partitions(read_stored(spark, root, name, schema), batch, partition)
     same = None
     bkeys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     for k in keys:

@@ -59,3 +59,17 @@ def test_stored_fact_prunes_partitions(spark, data_dir, workdir):
     stored = loads.read_stored(spark, workdir, loads.FACT, FCT_FLIGHTS).where(F.col("dt") == "2021-01-15")
     p = plan(stored)
     assert "PartitionFilters: [isnotnull(dt" in p and "2021-01-15" in p
+
+
+def test_merge_reads_only_touched_partitions(spark, workdir):
+    from flightmart.plans.loads import CURRENT, CURRENT_SCHEMA, touched_partitions
+    from tests.helpers import flight, flights
+
+    rows = facts.derive_fact(flights(spark, [flight(fl_date=f"2023-0{m}-02", number=str(m)) for m in range(1, 7)]),
+                             keep=("received_at",))
+    loads.merge_current(spark, rows, workdir)
+    batch = rows.where(F.col("flight_number") == 3).withColumn("month", F.trunc("dt", "month"))
+    old = touched_partitions(loads.read_stored(spark, workdir, CURRENT, CURRENT_SCHEMA), batch, "month")
+    p = plan(old)
+    assert "PartitionFilters" in p and "2023-03-01" in p
+    assert old.count() == 1
