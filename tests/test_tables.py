@@ -75,7 +75,17 @@ def fixture_flights(spark):
     return flights(spark, rows)
 
 
-def test_fact_rows(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_fact_rows(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        check_fact_rows(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def check_fact_rows(spark):
     got = {r.pk: (r.departure_time, r.delay_time, r.is_delayed, r.delay_is_carrier, r.is_cancelled,
                   r.main_delay_reason) for r in facts.derive_fact(fixture_flights(spark)).collect()}
     assert got == {
