@@ -5,7 +5,9 @@ from flightmart.operators.frames import (
     BROADCAST_ROW_LIMIT,
     MEASURE_ORDER,
     best_per_key,
+    count_distinct_keys,
     join_dimension,
+    key_counts,
     longest_streaks,
     measure_columns,
     nearest_rank_percentiles,
@@ -20,8 +22,10 @@ __all__ = [
     "MEASURE_ORDER",
     "best_per_key",
     "connected_components",
+    "count_distinct_keys",
     "hops_from",
     "join_dimension",
+    "key_counts",
     "longest_streaks",
     "measure_columns",
     "nearest_rank_percentiles",

@@ -34,6 +34,18 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """One row per distinct ``key`` value (NULL being one value) with its row
+    count; combined map-side, so a hot key costs one row per task."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
+
+
+def count_distinct_keys(df: DataFrame, key: str) -> int:
+    """Exact number of distinct ``key`` values, counting NULL as a value
+    (``count_distinct`` would skip it)."""
+    return key_counts(df, key).count()
+
+
 def measure_columns(delayed: Column | None = None, cancelled: Column | None = None,
                     delay: Column | None = None) -> list[Column]:
     """The performance measures over a group of flights.

@@ -136,19 +136,31 @@ def calendar_rollup(current: DataFrame) -> DataFrame:
     return with_rates(g).select(level.alias("level"), *parts, *MEASURE_ORDER)
 
 
-def _breakdown(df: DataFrame, by: str, what: str) -> DataFrame:
-    counts = df.where(F.col(what).isNotNull()).groupBy(by, what).agg(F.count(F.lit(1)).alias("flights"))
-    return share_within(counts, "flights", [by]).select(by, what, "flights", "share")
+def performance_by(flights: DataFrame, by: list[str], where=None) -> DataFrame:
+    """Performance measures of (optionally filtered) flights grouped by any
+    attributes, for example airline, airport, route or calendar parts of
+    ``star_flights``."""
+    df = flights if where is None else flights.where(where)
+    return performance_measures(df, by)
+
+
+def cause_breakdown(flights: DataFrame, cause: str, by: list[str] | str) -> DataFrame:
+    """Count and share of each value of ``cause`` (such as main_delay_reason
+    or cancellation_code) within each ``by`` group, among rows that have one;
+    shares of a group sum to 1."""
+    by = [by] if isinstance(by, str) else list(by)
+    counts = flights.where(F.col(cause).isNotNull()).groupBy(*by, cause).agg(F.count(F.lit(1)).alias("flights"))
+    return share_within(counts, "flights", by).select(*by, cause, "flights", "share")
 
 
 def delay_cause_breakdown(current: DataFrame) -> DataFrame:
     """Count and share of each main delay cause per airline."""
-    return _breakdown(current, "airline_iata_code", "main_delay_reason")
+    return cause_breakdown(current, "main_delay_reason", "airline_iata_code")
 
 
 def cancellation_code_breakdown(current: DataFrame) -> DataFrame:
     """Count and share of each cancellation code per departure airport."""
-    return _breakdown(current, "origin_airport", "cancellation_code")
+    return cause_breakdown(current, "cancellation_code", "origin_airport")
 
 
 def worst_routes(current: DataFrame, min_flights: int = 10, top: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions import DELAY_CAUSES, cause_label, clock_text, composite_key, to_int, to_iso_date
-from flightmart.operators import best_per_key
+from flightmart.operators import best_per_key, key_counts
 from flightmart.sources.schemas import FACT_COLUMNS
 
 # Output columns of the current-flights table, in order; later versions of a
@@ -76,7 +76,7 @@ def fact_key_report(fact: DataFrame) -> DataFrame:
     """One-row check of the fact key: rows, distinct keys (NULL counting as a
     value), NULL keys, and whether a load may proceed.  One pass, combined
     map-side per key."""
-    per_key = fact.groupBy("pk").agg(F.count(F.lit(1)).alias("c"))
+    per_key = key_counts(fact, "pk")
     return per_key.agg(
         F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_keys"),

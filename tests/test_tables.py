@@ -189,3 +189,17 @@ def test_current_flights_ignore_row_order_and_partitioning(spark, data_dir):
     shuffled = raw.orderBy(F.rand(seed=3)).repartition(5)
     b = sorted(tuple(r) for r in facts.current_flights(shuffled).collect())
     assert a == b
+
+
+def test_generic_measures_and_breakdowns(spark):
+    from flightmart.operators import count_distinct_keys
+    from flightmart.plans import analytics
+
+    fact = facts.derive_fact(fixture_flights(spark))
+    by_airline = {r.airline_iata_code: (r.flights, r.delayed) for r in
+                  analytics.performance_by(fact, ["airline_iata_code"], F.col("dt").isNotNull()).collect()}
+    assert by_airline == {"AA": (2, 1), "BB": (2, 2), "CC": (1, 0)}
+    shares = {(r.airline_iata_code, r.main_delay_reason): r.share for r in
+              analytics.cause_breakdown(fact, "main_delay_reason", "airline_iata_code").collect()}
+    assert shares == {("AA", "carrier"): 1.0, ("BB", "nas"): 1.0, (None, "security"): 1.0}
+    assert count_distinct_keys(fact.select("airline_iata_code"), "airline_iata_code") == 4
