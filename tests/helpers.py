@@ -1,4 +1,7 @@
-"""Helpers for building small raw inputs and comparing results."""
+"""Helpers for building small raw inputs and comparing results.
+
+All flight, airline and airport rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
