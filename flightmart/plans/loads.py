@@ -211,7 +211,12 @@ def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple
                 .withColumn("month", F.trunc("dt", "month")))
     incoming = materialize(incoming)
     old = touched_partitions(read_stored(spark, root, CURRENT, CURRENT_SCHEMA), incoming, "month")
-    merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
+    if old.isEmpty():
+        # Nothing stored in these months yet: the batch's latest versions are
+        # the merged rows.
+        merged = incoming
+    else:
+        merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
     replace_partitions(merged, table_path(root, CURRENT), "month")
 
 
