@@ -1,7 +1,10 @@
 """Sinks for the star tables.
 
 Overwrite and partition modes are set per write, never on the session, so the
-caller's session settings cannot change what a job stores.
+caller's session settings cannot change what a job stores.  Partitioned
+writes first rebalance rows by the partition columns: rows of one partition
+value meet in few tasks (few files per partition), while AQE splits a value
+too large for one task (a heavy day) and merges small ones.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def overwrite_partitioned(df: DataFrame, path: str, by: str) -> None:
     """Replace the whole table, one directory per value of ``by``."""
-    (df.repartition(by).write.mode("overwrite")
+    (df.hint("rebalance", by).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(by).parquet(path))
 
 
@@ -25,7 +28,7 @@ def overwrite_table(df: DataFrame, path: str) -> None:
 def append_partitioned(df: DataFrame, path: str, by: str | list[str]) -> None:
     """Add rows to the table's partitions without looking at stored rows."""
     by = [by] if isinstance(by, str) else list(by)
-    df.repartition(*by).write.mode("append").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str | list[str]) -> None:
@@ -35,7 +38,7 @@ def replace_partitions(df: DataFrame, path: str, by: str | list[str]) -> None:
     ``path`` itself: materialise it first (see ``materialize``).
     """
     by = [by] if isinstance(by, str) else list(by)
-    (df.repartition(*by).write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path))
 
 
