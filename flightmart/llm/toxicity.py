@@ -84,13 +84,13 @@ class ToxicityModel:
             words = stems(text)
             scores = np.fromiter(map(self.stem_scores.get, words, repeat(self.other)), dtype=np.float64,
                                  count=len(words))
-            level = self.log_k + math.log(len(words) + 1)
+            level = max(0.0, self.log_k + math.log(len(words) + 1))
             segments = maximal_segments(scores)
             passages = [s for s in segments if s[2] > level]
-            best = max((s[2] for s in segments), default=0.0) - level
-            surplus = sum(s[2] - level for s in passages) if passages else best
+            best = max((s[2] for s in segments), default=0.0)
+            surplus = sum(s[2] - level for s in passages) if passages else best - level
             logit = self.intercept + self.slope * min(max(surplus, SURPLUS_RANGE[0]), SURPLUS_RANGE[1])
-            out.append({"score": 1 / (1 + math.exp(-max(-30.0, min(30.0, logit)))), "best": best, "surplus": surplus,
+            out.append({"score": 1 / (1 + math.exp(-max(-30.0, min(30.0, logit)))), "best": best - math.log(len(words) + 1), "surplus": surplus,
                         "passages": [{"first_word": a, "n_words": b - a, "log_odds": s} for a, b, s in passages]})
         return out
 

@@ -55,8 +55,8 @@ def shingle_set(words: list[bytes], size: int) -> np.ndarray:
 def text_function(returns: str, arrow_type, compute):
     """A column function over texts.
 
-    ``compute`` takes a list of texts (NULLs included) and returns one dict
-    per text; it runs once per Arrow batch.
+    ``compute`` takes a list of texts (NULLs included) and returns one value
+    per text, a dict for a struct; it runs once per Arrow batch.
     """
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.array(compute(texts.to_pylist()), type=arrow_type)
