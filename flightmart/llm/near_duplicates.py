@@ -21,7 +21,6 @@ as its only shingle; repeated rows fall into one class; NULL ids rank last.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -109,30 +108,51 @@ def leader_pairs(classes: DataFrame) -> DataFrame:
     return shared.join(leaders, "band").where("leader != set_id").select("leader", "set_id").distinct()
 
 
-def _links_in_block(percent: int):
-    """Compare the probes of a block with its members by posting lists."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        members, probes = rows[~rows["probe"]], rows[rows["probe"]]
-        found = []
-        if len(members) and len(probes):
-            sizes = members["shingles"].map(len).to_numpy()
-            owner = np.repeat(np.arange(len(members)), sizes)
-            listed = np.concatenate(members["shingles"].to_list())
-            order = np.argsort(listed, kind="stable")
-            listed, owner = listed[order], owner[order]
-            ids, component = members["set_id"].to_numpy(), members["component"].to_numpy()
-            for probe_id, own, shingles in zip(probes["set_id"], probes["component"], probes["shingles"]):
-                begin, end = np.searchsorted(listed, shingles, "left"), np.searchsorted(listed, shingles, "right")
-                length = end - begin
-                at = np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
-                common = np.bincount(owner[at], minlength=len(members))
-                alike = 100 * common >= percent * (sizes + len(shingles) - common)
-                linked = {component[m]: ids[m] for m in np.flatnonzero(alike) if component[m] != own}
-                found += [(own, c) for c in linked]
-        return pd.DataFrame(found, columns=["src", "dst"])
+def _links_in_block(rows: list[tuple], percent: int) -> set[tuple[bytes, bytes]]:
+    """Compare the probes of a block with its members by posting lists; rows are
+    (set_id, component, probe, shingles).  Returns pairs of linked components."""
+    members, probes = [x for x in rows if not x[2]], [x for x in rows if x[2]]
+    if not members or len({x[1] for x in rows}) < 2:
+        return set()
+    sizes = np.array([len(x[3]) for x in members])
+    listed = np.concatenate([x[3] for x in members])
+    order = np.argsort(listed, kind="stable")
+    listed, owner = listed[order], np.repeat(np.arange(len(members)), sizes)[order]
+    found = set()
+    for _, own, _, shingles in probes:
+        begin, end = np.searchsorted(listed, shingles, "left"), np.searchsorted(listed, shingles, "right")
+        length = end - begin
+        at = np.repeat(end - np.cumsum(length), length) + np.arange(length.sum())
+        common = np.bincount(owner[at], minlength=len(members))
+        alike = 100 * common >= percent * (sizes + len(shingles) - common)
+        found |= {(own, members[m][1]) for m in np.flatnonzero(alike) if members[m][1] != own}
+    return found
+
+
+def _links_in_blocks(percent: int):
+    """Go through sorted rows block by block; a block may span Arrow batches."""
+    def compare(batches):
+        block, rows = None, []
+        for batch in batches:
+            found = set()
+            names = [batch.column(c).to_pylist() for c in ("leader", "i", "j", "set_id", "component", "probe")]
+            lists = batch.column("shingles")
+            values, cut = lists.values.to_numpy(), lists.offsets.to_numpy()
+            for k, (leader, i, j, set_id, component, probe) in enumerate(zip(*names)):
+                if (leader, i, j) != block:
+                    found |= _links_in_block(rows, percent)
+                    block, rows = (leader, i, j), []
+                rows.append((set_id, component, probe, values[cut[k]:cut[k + 1]]))
+            yield _pairs(found)
+        yield _pairs(_links_in_block(rows, percent))
     return compare
 
 
+def _pairs(found: set[tuple[bytes, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.binary()) for k in (0, 1)],
+                                      names=["src", "dst"])
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id.
@@ -167,11 +187,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
              .join(sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
              .where(100 * common >= percent * (F.size("shingles") + F.size("leader_shingles") - common))
              .select(F.col("leader").alias("src"), F.col("set_id").alias("dst")))
-    near = connected_components(links)
+    near = connected_components(stored(links, "links"))
 
     members = _with_component(pairs.union(pairs.select("leader", F.col("leader").alias("set_id")).distinct()), near)
     members = stored(members.join(classes.select("set_id", "n_shingles"), "set_id"), "members")
-    more = connected_components(_rest_of_groups(members, sets, percent))
+    more = connected_components(stored(_rest_of_groups(members, sets, percent), "more-links"))
 
     component = (_with_component(classes.select("set_id", "first_id"), near)
                  .join(more.select(F.col("node").alias("component"), F.col("component").alias("wider")), "component",
@@ -204,8 +224,9 @@ def _rest_of_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
                                       .withColumn("j", F.explode(j)).drop("member_blocks", "probe_blocks"))
     dealt = deal(members, False, own("member_blocks"), every("probe_blocks")).union(
         deal(members.where("open"), True, every("member_blocks"), own("probe_blocks")))
-    return (dealt.join(sets, "set_id").groupBy("leader", "i", "j")
-            .applyInPandas(_links_in_block(percent), "src binary, dst binary"))
+    return (dealt.join(sets, "set_id").repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
+            .select("leader", "i", "j", "set_id", "component", "probe", "shingles")
+            .mapInArrow(_links_in_blocks(percent), "src binary, dst binary").distinct())
 
 
 def near_duplicate_report(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
