@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightmart.plans import analytics, dimensions, facts, loads, models, network, operations, quality, sketches
 from flightmart.plans.facts import RAW_EXTRAS
 from flightmart.sources import RawTables, scratch_path, table_path
-from flightmart.sources.schemas import FCT_FLIGHTS
+from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, FCT_FLIGHTS
 from flightmart import streaming
 
 
@@ -34,7 +34,10 @@ def _airports(spark, root):
 # Dimensions and the fact.
 
 def build_dim_airlines(spark: SparkSession, root: str) -> DataFrame:
-    return _airlines(spark, root)
+    """Replace the stored airline dimension and return it."""
+    out = scratch_path(spark, "dimensions")
+    loads.store_dim_airlines(_airlines(spark, root), out)
+    return loads.read_stored(spark, out, "dim_airlines", DIM_AIRLINES)
 
 
 def build_dim_airlines_numeric_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +45,10 @@ def build_dim_airlines_numeric_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_airports(spark: SparkSession, root: str) -> DataFrame:
-    return _airports(spark, root)
+    """Replace the stored airport dimension and return it."""
+    out = scratch_path(spark, "dimensions")
+    loads.store_dim_airports(_airports(spark, root), out)
+    return loads.read_stored(spark, out, "dim_airports", DIM_AIRPORTS)
 
 
 def build_dim_airports_unknown_last(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +60,11 @@ def airport_code_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.dim_date(RawTables(spark, root).flights())
+    """The calendar of all flight dates, stored only when the fact keys are sound."""
+    flights = RawTables(spark, root).flights()
+    dates = dimensions.dim_date(flights)
+    loads.store_dim_date_if_sound(dates, facts.derive_fact(flights), scratch_path(spark, "dimensions"))
+    return dates
 
 
 def build_fct_flights(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +324,11 @@ def flight_number_route_reuse(spark, root):
 # Feed quality.
 
 def validate_flight_rows(spark, root):
-    return quality.validate_flight_rows(RawTables(spark, root).flights())
+    """Quarantine the failing rows, load the others, and return the failing ones."""
+    out = scratch_path(spark, "validated")
+    loads.load_valid_rows(RawTables(spark, root).flights(), out)
+    return spark.read.parquet(table_path(out, "quarantine")).select(
+        "source_file", "fl_date", "op_carrier", "op_carrier_fl_num", "reasons")
 
 
 def duplicate_flight_rows(spark, root):

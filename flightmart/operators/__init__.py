@@ -2,7 +2,6 @@
 exact percentiles, streaks, size-checked dimension joins and graph walks."""
 
 from flightmart.operators.frames import (
-    BROADCAST_ROW_LIMIT,
     MEASURE_ORDER,
     best_per_key,
     count_distinct_keys,
@@ -18,7 +17,6 @@ from flightmart.operators.frames import (
 from flightmart.operators.graph import connected_components, hops_from, pagerank, undirected_nodes
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT",
     "MEASURE_ORDER",
     "best_per_key",
     "connected_components",

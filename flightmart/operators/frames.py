@@ -14,11 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a join ships to every task.  Above it the
-# join is left to Spark's shuffle joins (and to AQE, which can still choose a
-# broadcast from runtime sizes).
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -93,17 +88,10 @@ def share_within(df: DataFrame, count_col: str, within: Sequence[str], name: str
     return df.withColumn(name, F.col(count_col) / total)
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left",
-                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension, broadcasting it only when its size is checked.
-
-    The dimension's row count is measured first; a dimension within
-    ``row_limit`` rows is broadcast, so the (large, skewed) fact side is never
-    shuffled.  A larger one goes through Spark's shuffle join, where AQE splits
-    skewed partitions.
-    """
-    small = dim.count() <= row_limit
-    return fact.join(F.broadcast(dim) if small else dim, on, how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left") -> DataFrame:
+    """Join a dimension.  Spark broadcasts it when its size in bytes allows and
+    splits skewed partitions otherwise."""
+    return fact.join(dim, on, how)
 
 
 def nearest_rank_percentiles(df: DataFrame, by: Sequence[str], value: str,

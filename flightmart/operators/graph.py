@@ -8,10 +8,11 @@ Nothing is collected but single numbers (a change count, a convergence gap).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.frames import BROADCAST_ROW_LIMIT
 from flightmart.sources.writers import materialize
 
 
@@ -20,8 +21,7 @@ def undirected_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     return edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Direction is ignored.  Labels spread by min-label propagation: each round
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = materialize(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = materialize(undirected_nodes(edges, src, dst).select("node", F.col("node").alias("component")))
-    for _ in range(max_iterations):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
             F.col("b").alias("node"), F.col("component"))
         nxt = materialize(labels.union(offered).groupBy("node").agg(F.min("component").alias("component")))
@@ -40,12 +40,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 2e-6,
-             check_every: int = 5, max_iterations: int = 1000,
-             broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank with dangling nodes spreading their rank evenly over all nodes.
 
     ``weights`` holds (src, dst, w) edge weights, ``nodes`` a ``node`` column
@@ -55,30 +53,25 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
     global number per step, so several steps run as one plan between
     checkpoints; the largest relative change is checked at each checkpoint
     (the remaining error is within about d / (1 - d) times that change).
-    The rank vector has one row per node; it is broadcast to the edge side
-    when the node count is within ``broadcast_limit``, otherwise joined by
-    shuffle.  Returns (node, rank) with ranks summing to 1.
+    Returns (node, rank) with ranks summing to 1.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    small = n <= broadcast_limit
     base = (1.0 - damping) / n
     out_w = weights.groupBy("src").agg(F.sum("w").alias("_wsum"))
     share = materialize(weights.join(out_w, "src").select(
         "src", (F.col("w") / F.col("_wsum") * F.lit(damping)).alias("p"), "dst"))
     teleport = materialize(nodes.select("node", F.lit(base).alias("x")))
     x = teleport
-    done = 0
-    while done < max_iterations:
+    while True:
         prev = x
         for _ in range(check_every):
             ranks = x.withColumnRenamed("node", "src")
-            spread = share.join(F.broadcast(ranks) if small else ranks, "src").select(
+            spread = share.join(ranks, "src").select(
                 F.col("dst").alias("node"), (F.col("p") * F.col("x")).alias("x"))
             x = teleport.union(spread).groupBy("node").agg(F.sum("x").alias("x"))
         x = materialize(x)
-        done += check_every
         gap = (x.alias("a").join(prev.alias("b"), "node")
                .agg(F.max(F.abs(F.col("a.x") - F.col("b.x")) / F.col("a.x")).alias("g"))
                .first()["g"])
@@ -88,8 +81,7 @@ def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: f
     return x.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def hops_from(edges: DataFrame, start, src: str = "src", dst: str = "dst",
-              max_iterations: int = 100000) -> DataFrame:
+def hops_from(edges: DataFrame, start, src: str = "src", dst: str = "dst") -> DataFrame:
     """Fewest edges from ``start`` to every reachable node (breadth first).
 
     Returns (node, hops); ``start`` has 0.  Each round expands the frontier
@@ -100,7 +92,7 @@ def hops_from(edges: DataFrame, start, src: str = "src", dst: str = "dst",
                         .where(F.col("u") != F.col("v")).distinct())
     reached = materialize(spark.createDataFrame([(start, 0)], "node string, hops int"))
     frontier = reached
-    for step in range(1, max_iterations + 1):
+    for step in count(1):
         nxt = (links.join(frontier.select(F.col("node").alias("u")), "u")
                .select(F.col("v").alias("node")).distinct()
                .join(reached, "node", "left_anti")
@@ -110,4 +102,3 @@ def hops_from(edges: DataFrame, start, src: str = "src", dst: str = "dst",
             return reached
         reached = materialize(reached.union(nxt))
         frontier = nxt
-    raise RuntimeError("breadth-first search did not finish")

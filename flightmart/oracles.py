@@ -81,7 +81,7 @@ reg AS ({_nullif_all(AIRLINE_COLUMNS, "airline_registry")}),
 dim_airlines AS (SELECT iata AS iata_code, icao AS icao_code, name, callsign, country, active = 'Y' AS active
   FROM (SELECT *, row_number() OVER (PARTITION BY iata ORDER BY (active = 'Y') DESC NULLS LAST, airline_id ASC) AS rn
         FROM reg WHERE iata IS NOT NULL AND iata NOT IN ('&T', '++', '-+', '--', '..', '-')) WHERE rn = 1),
-apt AS ({_nullif_all(AIRPORT_COLUMNS, "airport_codes")}),
+apt AS (SELECT * FROM airport_codes),
 cand AS (SELECT iata_code, name, {_int('elevation_ft')} AS elevation, gps_code, iso_country, iso_region,
   municipality, type,
   {_float("CASE WHEN strpos(coordinates, ',') > 0 THEN substr(coordinates, 1, strpos(coordinates, ',') - 1) ELSE coordinates END")} AS longitude,

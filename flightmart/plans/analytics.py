@@ -300,9 +300,9 @@ def hub_concentration(current: DataFrame) -> DataFrame:
               .groupBy("origin_airport", "airline_iata_code").agg(F.count(F.lit(1)).alias("c")))
     g = counts.groupBy("origin_airport").agg(
         F.sum("c").alias("departures"), F.count(F.lit(1)).alias("airlines"),
-        F.sum(F.col("c") * F.col("c")).alias("_sq"), F.max("c").alias("_top"))
+        F.sum(F.col("c").cast("double") * F.col("c")).alias("_sq"), F.max("c").alias("_top"))
     return g.select("origin_airport", "departures", "airlines",
-                    (F.col("_sq") / (F.col("departures") * F.col("departures"))).alias("hhi"),
+                    (F.col("_sq") / F.col("departures") / F.col("departures")).alias("hhi"),
                     (F.col("_top") / F.col("departures")).alias("top_share"))
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flightmart.functions import to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.dimensions import dim_airlines, dim_airports, dim_date_from
-from flightmart.plans.facts import CURRENT_COLUMNS, check_fact_keys, derive_fact, latest_versions
+from flightmart.plans.facts import CURRENT_COLUMNS, FactKeyError, check_fact_keys, derive_fact, latest_versions
+from flightmart.plans.quality import split_valid
 from flightmart.sources.readers import table_path
 from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, DIM_DATE, FCT_FLIGHTS
 from flightmart.sources.writers import (
@@ -72,21 +74,39 @@ def store_dim_airports(df: DataFrame, root: str) -> None:
 
 def store_dim_date(df: DataFrame, root: str) -> None:
     """Replace the stored date dimension."""
-    overwrite_table(df.coalesce(1), table_path(root, "dim_date"))
+    overwrite_table(df, table_path(root, "dim_date"))
+
+
+def store_dim_date_if_sound(dates: DataFrame, fact: DataFrame, root: str) -> bool:
+    """Replace the stored date dimension unless the fact key check fails."""
+    try:
+        check_fact_keys(fact)
+    except FactKeyError:
+        return False
+    store_dim_date(dates, root)
+    return True
+
+
+def load_valid_rows(raw: DataFrame, root: str) -> None:
+    """Append the rows that satisfy every rule to the fact, and the others with
+    their reasons to the quarantine table."""
+    valid, failing = split_valid(raw)
+    failing.write.mode("append").parquet(table_path(root, "quarantine"))
+    append_partitioned(derive_fact(valid), table_path(root, FACT), "dt")
 
 
 def load_flights(raw: DataFrame, root: str) -> dict:
     """Gate and load one set of raw flight rows.
 
-    The typed fact is materialised once; the key check, the date dimension and
-    the write all read that copy, so the raw rows are scanned once.  Nothing
-    is stored when the check fails (``FactKeyError``); otherwise the date
-    dimension is replaced and the fact rows appended by dt.
+    The typed fact is materialised once; the key check and the write read that
+    copy, so the raw rows are scanned once.  Nothing is stored when the check
+    fails (``FactKeyError``); otherwise the fact rows are appended by dt, and
+    the date dimension is rebuilt from all stored rows.
     """
     fact = materialize(derive_fact(raw))
     report = check_fact_keys(fact)
-    store_dim_date(dim_date_from(fact), root)
     append_partitioned(fact, table_path(root, FACT), "dt")
+    rebuild_dim_date(raw.sparkSession, root)
     return report
 
 
@@ -126,7 +146,8 @@ def load_daily(spark: SparkSession, batch: DataFrame, root: str) -> None:
     fact.  Loading the same batch again stores the same rows.
     """
     rows = derive_fact(batch, keep=("received_at",)).withColumn("_day", F.to_date("received_at"))
-    last = rows.groupBy("dt").agg(F.max("_day").alias("_last"))
+    last = (batch.select(to_iso_date("fl_date").alias("dt"), F.to_date("received_at").alias("_day"))
+            .groupBy("dt").agg(F.max("_day").alias("_last")))
     keep = join_dimension(rows, last, rows["dt"].eqNullSafe(last["dt"]), "inner").drop(last["dt"])
     keep = keep.where(F.col("_day") == F.col("_last")).select(*FCT_FLIGHTS.fieldNames())
     replace_partitions(keep, table_path(root, FACT), "dt")

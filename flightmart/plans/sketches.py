@@ -15,8 +15,6 @@ from flightmart.sources.writers import materialize
 
 # Quantile summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Below this estimated count a distinct count is recomputed exactly.
-EXACT_BELOW = 200
 
 
 def approx_delay_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -28,29 +26,18 @@ def approx_delay_quantiles(current: DataFrame, accuracy: int = QUANTILE_ACCURACY
                     *[F.get("_q", i).cast("int").alias(name) for i, name in enumerate(PERCENTILES)])
 
 
-def approx_distinct_routes(current: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Approximate distinct routes and destinations per airline.
+def approx_distinct_routes(current: DataFrame) -> DataFrame:
+    """Distinct routes and destinations per airline.
 
-    HyperLogLog++ estimates every airline; airlines whose estimate is small
-    are recounted exactly, over their own rows only, so small counts carry no
-    sketch error.
+    Flights are first counted per airline and route, combined map-side, so the
+    exact count costs about as much as a sketch and has no error.
     """
-    a = F.col("airline_iata_code")
-    route = F.when(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull(),
-                   F.struct("origin_airport", "destination_airport"))
-    est = current.groupBy("airline_iata_code").agg(
-        F.count(F.lit(1)).alias("flights"), F.approx_count_distinct(route, rsd).alias("routes"),
-        F.approx_count_distinct("destination_airport", rsd).alias("destinations"))
-    small = est.where(F.least("routes", "destinations") < exact_below).select(
-        F.col("airline_iata_code").alias("_a"))
-    rows = current.join(small, a.eqNullSafe(F.col("_a")), "left_semi")
-    trips = rows.select("airline_iata_code", "origin_airport", "destination_airport").distinct()
-    exact = trips.groupBy(F.col("airline_iata_code").alias("_k")).agg(
-        F.count_if(route.isNotNull()).alias("_er"), F.count_distinct("destination_airport").alias("_ed"))
-    out = est.join(exact, a.eqNullSafe(F.col("_k")), "left")
-    return out.select("airline_iata_code", "flights",
-                      F.coalesce("_er", "routes").cast("bigint").alias("routes"),
-                      F.coalesce("_ed", "destinations").cast("bigint").alias("destinations"))
+    routes = current.groupBy("airline_iata_code", "origin_airport", "destination_airport").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull()
+    return routes.groupBy("airline_iata_code").agg(
+        F.sum("n").alias("flights"), F.count_if(known).alias("routes"),
+        F.count_distinct("destination_airport").alias("destinations"))
 
 
 def approx_distinct_keys_by_year(fact: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -4,7 +4,7 @@ from flightmart.sources import schemas
 from flightmart.sources.readers import (
     MissingColumnsError,
     RawTables,
-    empty_as_null,
+    as_declared,
     read_airline_registry,
     read_airport_codes,
     read_declared,
@@ -26,7 +26,7 @@ __all__ = [
     "MissingColumnsError",
     "RawTables",
     "append_partitioned",
-    "empty_as_null",
+    "as_declared",
     "materialize",
     "overwrite_partitioned",
     "overwrite_table",

@@ -3,7 +3,9 @@
 Every reader binds columns by name under a declared all-text schema (the
 delivery timestamp excepted) and fails when an expected column is missing, so
 a file with reordered or dropped columns can never be misread silently.
-Empty text is turned into NULL at this edge.
+Names match without regard to case, and blanks stand for underscores.  Columns
+that no job reads may be absent.  Empty text is turned into NULL at this edge,
+but for airport records, where an empty code is a value.
 """
 
 from __future__ import annotations
@@ -15,29 +17,41 @@ from pyspark.sql import types as T
 from flightmart.sources import schemas
 
 
+#: Columns that no job reads; NULL when an input lacks them.
+OPTIONAL = frozenset({"alias", "continent", "local_code"})
+
+
 class MissingColumnsError(ValueError):
     """An input lacks columns that the jobs read."""
 
 
 def _check_columns(found, schema: T.StructType, what: str) -> None:
-    missing = [f.name for f in schema.fields if f.name not in set(found)]
+    known = {plain_name(c) for c in found} | OPTIONAL
+    missing = [f.name for f in schema.fields if f.name not in known]
     if missing:
         raise MissingColumnsError(f"{what} lacks expected columns: {', '.join(missing)}")
 
 
-def empty_as_null(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, empty text becoming NULL."""
+def plain_name(header: str) -> str:
+    """The column name that a file's header stands for."""
+    return header.strip().lower().replace(" ", "_")
+
+
+def as_declared(df: DataFrame, schema: T.StructType, keep_empty: bool = False) -> DataFrame:
+    """Select the schema's columns by name; empty text becomes NULL unless
+    ``keep_empty``."""
+    found = {plain_name(c): c for c in df.columns}
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
+        c = F.col(f"`{found[f.name]}`") if f.name in found else F.lit(None)
+        if isinstance(f.dataType, T.StringType) and not keep_empty:
             c = F.when(c != F.lit(""), c)
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-                  what: str | None = None, **options) -> DataFrame:
+                  what: str | None = None, keep_empty: bool = False, **options) -> DataFrame:
     """Read ``path`` in ``fmt`` under ``schema``, binding columns by name.
 
     Parquet and JSON bind by name natively; CSV is read with its header and
@@ -55,11 +69,11 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         df = (spark.read.options(header=True, enforceSchema=False, **options)
               .schema(in_file_order).csv(path))
     elif fmt == "json":
-        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        df = spark.read.options(**options).schema(text).json(path)
+        df = spark.read.options(**options).option("primitivesAsString", True).json(path)
+        _check_columns(df.columns, schema, what)
     else:
         raise ValueError(f"unsupported input format {fmt!r}")
-    return empty_as_null(df, schema)
+    return as_declared(df, schema, keep_empty)
 
 
 def table_path(root: str, name: str) -> str:
@@ -85,7 +99,7 @@ def read_flight_records(spark: SparkSession, path: str, fmt: str = "parquet", **
               .select("*", F.col("_metadata.file_path").alias("source_file"),
                       F.to_utc_timestamp(F.col("_metadata.file_modification_time"),
                                          F.current_timezone()).cast("timestamp_ntz").alias("received_at")))
-        return empty_as_null(df, schemas.RAW_FLIGHTS)
+        return as_declared(df, schemas.RAW_FLIGHTS)
     return read_declared(spark, path, schemas.RAW_FLIGHTS, fmt, what="flight rows", **options)
 
 
@@ -96,28 +110,7 @@ def read_airline_registry(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def read_airport_codes(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Airport code records, all text (JSON records are read in line mode)."""
-    return read_declared(spark, path, schemas.RAW_AIRPORTS, fmt, what="airport codes", **options)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the input gives fewer splits.
-
-    A table stored as a few large row groups is scanned by a few tasks, and
-    every narrow step after the scan (all the parsing) inherits that.  When
-    the scan has fewer partitions than the default parallelism the rows are
-    dealt round-robin over that many partitions.  The deal names no column,
-    so Catalyst still prunes the scan to the columns a job reads.  An input
-    with enough splits (any large table) is left as it is, so no shuffle is
-    added at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the cluster (Spark Connect)
-        # leave the layout to the server.
-        return df
-    return df.repartition(target) if splits < target else df
+    return read_declared(spark, path, schemas.RAW_AIRPORTS, fmt, what="airport codes", keep_empty=True, **options)
 
 
 class RawTables:
@@ -128,7 +121,7 @@ class RawTables:
         self.root = root
 
     def flights(self) -> DataFrame:
-        return spread(read_flight_records(self.spark, table_path(self.root, "flight_records")))
+        return read_flight_records(self.spark, table_path(self.root, "flight_records"))
 
     def flights_as_stored(self) -> DataFrame:
         """The flight table exactly as stored: empty text is kept."""
@@ -150,7 +143,7 @@ class RawTables:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         source = path if is_directory(self.spark, path) else path + "*"
-        return empty_as_null(reader.parquet(source), schemas.RAW_FLIGHTS)
+        return as_declared(reader.parquet(source), schemas.RAW_FLIGHTS)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -25,7 +25,7 @@ from flightmart.sources.writers import materialize, replace_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
 
-# Fact columns kept by the streaming fact load, with the delivery time.
+# Columns that readers of the streamed fact usually want; the store has them all.
 STREAM_FACT_COLUMNS = ("pk", "dt", "airline_iata_code", "flight_number", "origin_airport",
                        "destination_airport", "departure_time", "delay_time", "is_delayed",
                        "is_cancelled", "main_delay_reason", "received_at")
@@ -39,7 +39,7 @@ def ingest_fact(source: DataFrame, fact_path: str, checkpoint: str, trigger: dic
     """Derive fact rows as flight rows arrive and append them, partitioned by
     dt, to a file sink; restarts resume from the checkpoint without loss or
     duplicates."""
-    rows = derive_fact(source, keep=("received_at",)).select(*STREAM_FACT_COLUMNS)
+    rows = derive_fact(source, keep=("received_at",))
     writer = (rows.writeStream.format("parquet").option("path", fact_path)
               .option("checkpointLocation", checkpoint).partitionBy("dt").outputMode("append"))
     return _start(writer, trigger)

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightmart.plans import facts, loads
+from flightmart.plans.dimensions import dim_date
+from flightmart.plans.facts import derive_fact
 from flightmart.sources import path_exists, table_path
 from flightmart.sources.schemas import DIM_DATE, FCT_FLIGHTS
 from tests.helpers import airlines, airports, flight, flights
@@ -113,3 +115,23 @@ def test_merge_current_is_idempotent_and_order_free(spark, workdir):
     assert got_a == got_b
     assert {r.flight_number: r.delay_time for r in loads.read_current(spark, a).collect()} == {1: 50, 2: 0}
     assert path_exists(spark, table_path(a, loads.CURRENT))
+
+
+def test_second_load_keeps_earlier_dates(spark, workdir):
+    for day in ("2023-01-02", "2023-02-03"):
+        loads.load_flights(flights(spark, [flight(fl_date=day)]), workdir)
+    assert sorted(str(r.dt) for r in loads.read_stored(spark, workdir, "dim_date", DIM_DATE).collect()) == [
+        "2023-01-02", "2023-02-03"]
+
+
+def test_date_dimension_stays_when_keys_repeat(spark, workdir):
+    first, second = (flights(spark, [flight(fl_date=d)] * n) for d, n in (("2023-01-02", 1), ("2023-05-05", 2)))
+    assert loads.store_dim_date_if_sound(dim_date(first), derive_fact(first), workdir)
+    assert not loads.store_dim_date_if_sound(dim_date(second), derive_fact(second), workdir)
+    assert [str(r.dt) for r in loads.read_stored(spark, workdir, "dim_date", DIM_DATE).collect()] == ["2023-01-02"]
+
+
+def test_failing_rows_go_to_quarantine(spark, workdir):
+    loads.load_valid_rows(flights(spark, [flight(), flight(fl_date="no date")]), workdir)
+    assert [r.fl_date for r in spark.read.parquet(f"{workdir}/quarantine.parquet").collect()] == ["no date"]
+    assert loads.read_stored(spark, workdir, loads.FACT, FCT_FLIGHTS).count() == 1

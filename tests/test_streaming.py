@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from flightmart import streaming
 from flightmart.plans import dimensions, facts, loads
-from flightmart.sources import empty_as_null
+from flightmart.sources import as_declared
 from flightmart.sources.schemas import RAW_FLIGHTS
 from flightmart.streaming.jobs import DAILY_COUNTS, HOURLY_DELAYS, STREAM_FACT_COLUMNS
 from tests.helpers import airlines, assert_same_rows, flight, flights
@@ -30,7 +30,7 @@ def land(batches, folder):
 
 def source(spark, folder):
     stream = spark.readStream.schema(RAW_FLIGHTS).option("maxFilesPerTrigger", 1).parquet(folder)
-    return empty_as_null(stream, RAW_FLIGHTS)
+    return as_declared(stream, RAW_FLIGHTS)
 
 
 def run_in_two_goes(spark, workdir, start):
@@ -45,7 +45,7 @@ def run_in_two_goes(spark, workdir, start):
     for q in start(source(spark, inbox)):
         q.awaitTermination()
     raw = batches[0].unionAll(batches[1]).unionAll(batches[2])
-    return empty_as_null(raw, RAW_FLIGHTS)
+    return as_declared(raw, RAW_FLIGHTS)
 
 
 def test_fact_ingest_exactly_once(spark, workdir):

@@ -150,6 +150,15 @@ def test_csv_read_by_header_and_reordered_file_fails(spark, workdir):
         read_airline_registry(spark, f"{workdir}/airlines.csv", fmt="csv")
 
 
+def test_headers_match_without_case_and_in_any_order(spark, workdir):
+    from flightmart.sources import read_airline_registry
+
+    with open(f"{workdir}/airlines.csv", "w") as f:
+        f.write("Name,Airline ID,IATA,ICAO,Callsign,Country,Active\nOne,1,AA,ONE,,Peru,Y\n")
+    (row,) = read_airline_registry(spark, f"{workdir}/airlines.csv", fmt="csv").collect()
+    assert (row.airline_id, row.name, row.iata, row.alias, row.active) == ("1", "One", "AA", None, "Y")
+
+
 def test_csv_deliveries_and_json_airports_round_trip(spark, workdir):
     import os
 
@@ -171,12 +180,13 @@ def test_csv_deliveries_and_json_airports_round_trip(spark, workdir):
     assert all(r.received_at is not None and r.departure_time == "24:00" for r in rows)
     with open(f"{workdir}/airports.json", "w") as f:
         f.write('{"ident":"A1","iata_code":"AAA","name":"Big","type":"large_airport","elevation_ft":13,'
+                '"municipality":"Town","gps_code":"G1",'
                 '"coordinates":"-73.5, 40.25","iso_country":"NA","continent":"NA","iso_region":"NA-1"}\n')
         f.write('{"ident":"A2","iata_code":"","name":"Blank","type":"closed","iso_country":"NA",'
                 '"continent":"NA","iso_region":"NA-1"}\n')
     codes = read_airport_codes(spark, f"{workdir}/airports.json", fmt="json")
-    dim = dimensions.dim_airports(codes).collect()
-    assert [(r.iata_code, r.elevation, r.iso_country) for r in dim] == [("AAA", 13, "NA")]
+    dim = dimensions.dim_airports(codes).orderBy(F.desc("iata_code")).collect()
+    assert [(r.iata_code, r.elevation, r.iso_country) for r in dim] == [("AAA", 13, "NA"), ("", None, "NA")]
 
 
 def test_current_flights_ignore_row_order_and_partitioning(spark, data_dir):
