@@ -182,6 +182,8 @@ def held_out(doc_id: Column | str, folds: int = 5, fold: int = 0) -> Column:
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the labelled documents outside the held-out fifth."""
     marks = labels.where(~held_out("doc_id")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # At most about SAMPLE_ROWS ids and marks, so they go to the texts, not the texts to them.
+    marks = F.broadcast(sample_rows(marks, SAMPLE_ROWS, "doc_id"))
     return fit_toxicity(docs.select("doc_id", "text").join(marks, "doc_id"))
 
 
