@@ -122,7 +122,8 @@ def mix(docs: DataFrame, sources: str, size: str, targets: dict, seed: int = 0,
             .select("_pattern", "rounds", F.col("_cell").alias("cut"),
                     ((F.col("rest") - F.col("until") + F.col("words")) / F.col("words")).alias("part")))
     share = F.when(F.col("_cell") < F.col("cut"), 1.0).when(F.col("_cell") == F.col("cut"), F.col("part")).otherwise(0.0)
-    return (docs.join(cuts, "_pattern", "left")
+    # One row per pattern, no more than the flow itself has just held.
+    return (docs.join(F.broadcast(cuts), "_pattern", "left")
             .withColumn("taken", F.coalesce(F.col("rounds") * F.col(size) + F.floor(share * F.col(size) + 0.5), F.lit(0)))
             .drop("_pattern", "_cell", "rounds", "cut", "part"))
 
