@@ -12,10 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.plans import analytics, dimensions, facts, loads, models, network, operations, quality, sketches
+from flightmart.plans import (
+    analytics,
+    comparisons,
+    dimensions,
+    facts,
+    loads,
+    models,
+    network,
+    operations,
+    quality,
+    sketches,
+    upkeep,
+)
 from flightmart.plans.facts import RAW_EXTRAS
 from flightmart.sources import RawTables, scratch_path, table_path
 from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, FCT_FLIGHTS
+from flightmart.sources.versions import read_published
 from flightmart import streaming
 
 
@@ -63,12 +76,15 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     """The calendar of all flight dates, stored only when the fact keys are sound."""
     flights = RawTables(spark, root).flights()
     dates = dimensions.dim_date(flights)
-    loads.store_dim_date_if_sound(dates, facts.derive_fact(flights), scratch_path(spark, "dimensions"))
+    loads.store_dim_date_if_sound(dates, facts.fact_to_store(flights), scratch_path(spark, "dimensions"))
     return dates
 
 
 def build_fct_flights(spark: SparkSession, root: str) -> DataFrame:
-    return facts.derive_fact(RawTables(spark, root).flights())
+    """Store the latest version of each flight; return all rows as derived."""
+    flights = RawTables(spark, root).flights()
+    loads.load_flights(flights, scratch_path(spark, "fact"))
+    return facts.derive_fact(flights)
 
 
 def fact_key_report(spark: SparkSession, root: str) -> DataFrame:
@@ -115,6 +131,21 @@ def append_fact_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return loads.read_stored(spark, out, loads.FACT, FCT_FLIGHTS).select(*LOAD_COLUMNS)
 
 
+def fact_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and files per date after every delivery was appended."""
+    out = scratch_path(spark, "append")
+    loads.append_deliveries(RawTables(spark, root).flights(), out)
+    return upkeep.fact_partition_sizes(spark, out)
+
+
+def restore_lost_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Put back what daily loads dropped, and report per date."""
+    out = scratch_path(spark, "daily")
+    flights = RawTables(spark, root).flights()
+    loads.load_daily(spark, flights, out)
+    return upkeep.restore_lost_flights(spark, facts.fact_to_store(flights), out)
+
+
 def resume_fact_appends(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "resume")
     raw = RawTables(spark, root).flights()
@@ -235,6 +266,15 @@ def sampled_delay_rate(spark, root):
     return analytics.sampled_delay_rate(_current(spark, root))
 
 
+def airline_delays_against_peers(spark, root):
+    return comparisons.airline_delays_against_peers(_current(spark, root))
+
+
+def monthly_rate_revisions(spark, root):
+    return comparisons.monthly_rate_revisions(
+        facts.derive_fact(RawTables(spark, root).flights(), keep=("received_at",)))
+
+
 def airline_on_time_trend(spark, root):
     return analytics.airline_on_time_trend(_current(spark, root))
 
@@ -411,13 +451,13 @@ def stream_current_flights(spark, root):
 def stream_daily_airline_counts(spark, root):
     out = scratch_path(spark, "stream-daily")
     _await(streaming.daily_airline_counts(RawTables(spark, root).flights_stream(), out, f"{out}/_checkpoint"))
-    return loads.read_stored(spark, out, "daily_airline_counts", streaming.jobs.DAILY_COUNTS).drop("month")
+    return read_published(spark, out, "daily_airline_counts", streaming.jobs.DAILY_COUNTS, "month").drop("month")
 
 
 def stream_airport_hourly_delays(spark, root):
     out = scratch_path(spark, "stream-hourly")
     _await(streaming.airport_hourly_delays(RawTables(spark, root).flights_stream(), out, f"{out}/_checkpoint"))
-    return loads.read_stored(spark, out, "airport_hourly_delays", streaming.jobs.HOURLY_DELAYS).drop("month")
+    return read_published(spark, out, "airport_hourly_delays", streaming.jobs.HOURLY_DELAYS, "month").drop("month")
 
 
 def _schema_of(columns):

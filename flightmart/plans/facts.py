@@ -103,8 +103,8 @@ def fact_preview(fact: DataFrame, n: int = 20) -> DataFrame:
             .limit(n))
 
 
-def latest_versions(rows: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
-    """One row per pk: the version delivered last.
+def latest_versions(rows: DataFrame, extra_order: Sequence[str] = (), keys: Sequence[str] = ("pk",)) -> DataFrame:
+    """One row per pk (or other ``keys``): the version delivered last.
 
     Versions delivered at the same time are decided by the current-flights
     columns in order, greatest first with NULL lowest, then by ``extra_order``
@@ -113,7 +113,13 @@ def latest_versions(rows: DataFrame, extra_order: Sequence[str] = ()) -> DataFra
     order = [F.col("received_at").desc_nulls_last()]
     order += [F.col(c).desc_nulls_last() for c in CURRENT_COLUMNS if c not in ("pk", "received_at")]
     order += [F.col(c).desc_nulls_last() for c in extra_order]
-    return best_per_key(rows, ["pk"], order)
+    return best_per_key(rows, keys, order)
+
+
+def fact_to_store(raw: DataFrame) -> DataFrame:
+    """The fact rows that a load stores: one per flight, its latest version."""
+    rows = latest_versions(derive_fact(raw, keep=("received_at",)), ("wheels_off_time", "wheels_on_time"))
+    return rows.select(*FACT_COLUMNS)
 
 
 # Raw columns some reports read from the flight row behind each current flight.

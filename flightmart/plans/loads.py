@@ -19,10 +19,18 @@ from pyspark.sql import types as T
 from flightmart.functions import to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.dimensions import dim_airlines, dim_airports, dim_date_from
-from flightmart.plans.facts import CURRENT_COLUMNS, FactKeyError, check_fact_keys, derive_fact, latest_versions
+from flightmart.plans.facts import (
+    CURRENT_COLUMNS,
+    FactKeyError,
+    check_fact_keys,
+    derive_fact,
+    fact_to_store,
+    latest_versions,
+)
 from flightmart.plans.quality import split_valid
 from flightmart.sources.readers import table_path
 from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, DIM_DATE, FCT_FLIGHTS
+from flightmart.sources.versions import publish_partitions, read_published
 from flightmart.sources.writers import (
     append_partitioned,
     materialize,
@@ -30,6 +38,7 @@ from flightmart.sources.writers import (
     overwrite_table,
     path_exists,
     replace_partitions,
+    scratch_path,
 )
 
 FACT = "fct_flights"
@@ -96,17 +105,25 @@ def load_valid_rows(raw: DataFrame, root: str) -> None:
 
 
 def load_flights(raw: DataFrame, root: str) -> dict:
-    """Gate and load one set of raw flight rows.
+    """Load the latest version of each flight in a set of raw rows."""
+    return store_fact(fact_to_store(raw), root)
+
 
-    The typed fact is materialised once; the key check and the write read that
-    copy, so the raw rows are scanned once.  Nothing is stored when the check
-    fails (``FactKeyError``); otherwise the fact rows are appended by dt, and
-    the date dimension is rebuilt from all stored rows.
+def store_fact(fact: DataFrame, root: str) -> dict:
+    """Check fact rows, then append them by dt and rebuild the date dimension
+    from all stored rows.
+
+    The rows are written once for the check and the load, each of which reads
+    only the columns it needs.  Nothing is stored when a key repeats or is NULL
+    (``FactKeyError``).
     """
-    fact = materialize(derive_fact(raw))
+    spark = fact.sparkSession
+    staged = scratch_path(spark, "fact")
+    fact.write.parquet(staged)
+    fact = spark.read.schema(fact.schema).parquet(staged)
     report = check_fact_keys(fact)
     append_partitioned(fact, table_path(root, FACT), "dt")
-    rebuild_dim_date(raw.sparkSession, root)
+    rebuild_dim_date(spark, root)
     return report
 
 
@@ -222,7 +239,8 @@ def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple
     The table is partitioned by the month of dt; pk embeds dt, so all versions
     of a key share a partition.  Only the months the rows touch are read,
     merged (latest received_at wins, same tie rule as ``latest_versions``),
-    materialised and replaced; merging the same rows again changes nothing.
+    materialised and published; merging the same rows again changes nothing,
+    and a stop at any point leaves the table as it was.
     Late deliveries spread over weeks, so a day's merge rewrites about the
     same share of the table whether partitions are days or months, and months
     keep the file count small.
@@ -231,17 +249,17 @@ def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple
     incoming = (latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
                 .withColumn("month", F.trunc("dt", "month")))
     incoming = materialize(incoming)
-    old = touched_partitions(read_stored(spark, root, CURRENT, CURRENT_SCHEMA), incoming, "month")
+    old = touched_partitions(read_published(spark, root, CURRENT, CURRENT_SCHEMA, "month"), incoming, "month")
     if old.isEmpty():
         # Nothing stored in these months yet: the batch's latest versions are
         # the merged rows.
         merged = incoming
     else:
         merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
-    replace_partitions(merged, table_path(root, CURRENT), "month")
+    publish_partitions(merged, root, CURRENT, "month")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The stored current-flights table, in its declared column order."""
-    df = read_stored(spark, root, CURRENT, CURRENT_SCHEMA)
+    df = read_published(spark, root, CURRENT, CURRENT_SCHEMA, "month")
     return df.select(*CURRENT_COLUMNS)

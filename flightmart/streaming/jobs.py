@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.functions import clock_minutes, to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.facts import derive_fact
-from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, read_stored, touched_partitions
-from flightmart.sources.readers import table_path
-from flightmart.sources.writers import materialize, replace_partitions
+from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, touched_partitions
+from flightmart.sources.versions import publish_partitions, read_published
+from flightmart.sources.writers import materialize
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -102,10 +102,11 @@ def replace_keys(spark: SparkSession, batch: DataFrame, root: str, name: str, sc
                  keys: list[str], partition: str) -> None:
     """Store ``batch`` rows in a keyed table: rows of the batch replace stored
     rows with the same key.  Only the partitions the batch touches are read
-    and rewritten; applying the same batch twice gives the same table."""
+    and published anew; applying the same batch twice gives the same table, and
+    a stop at any point leaves it as it was."""
     cols = schema.fieldNames()
     batch = materialize(batch.select(*cols))
-    old = touched_partitions(read_stored(spark, root, name, schema), batch, partition)
+    old = touched_partitions(read_published(spark, root, name, schema, partition), batch, partition)
     same = None
     bkeys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
     for k in keys:
@@ -113,8 +114,7 @@ def replace_keys(spark: SparkSession, batch: DataFrame, root: str, name: str, sc
         same = cond if same is None else same & cond
     kept = old.join(bkeys, same, "left_anti")
     merged = materialize(kept.select(*cols).union(batch))
-    replace_partitions(merged.select(*[c for c in cols if c != partition], partition),
-                       table_path(root, name), partition)
+    publish_partitions(merged, root, name, partition)
 
 
 DAILY_COUNTS = T.StructType([

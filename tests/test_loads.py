@@ -26,31 +26,29 @@ def stored_fact(spark, root):
     return loads.read_stored(spark, root, loads.FACT, FCT_FLIGHTS)
 
 
-def test_load_flights_gates_before_any_write(spark, workdir):
+def test_store_fact_checks_keys_before_any_write(spark, workdir):
     good = day_batch(spark, "2023-01-03", [dict(number="1"), dict(number="2")])
-    loads.load_flights(good, workdir)
+    loads.store_fact(derive_fact(good), workdir)
     assert stored_fact(spark, workdir).count() == 2
     dup = day_batch(spark, "2023-01-04", [dict(number="7", origin="AAA"), dict(number="7", origin="CCC")])
     with pytest.raises(facts.FactKeyError):
-        loads.load_flights(dup, workdir)
+        loads.store_fact(derive_fact(dup), workdir)
     assert stored_fact(spark, workdir).count() == 2
     dates = loads.read_stored(spark, workdir, "dim_date", DIM_DATE).collect()
     assert [r.dt for r in dates] == [datetime.date(2023, 1, 2)]
 
 
-def test_build_warehouse_keeps_dimensions_when_fact_check_fails(spark, workdir):
+def test_build_warehouse_stores_one_version_per_flight(spark, workdir):
     reg = airlines(spark, [{"airline_id": "1", "name": "One", "iata": "AA", "active": "Y", "country": "NA"}])
     codes = airports(spark, [{"ident": "X1", "iata_code": "AAA", "name": "A", "type": "large_airport",
                               "iso_country": "NA", "continent": "NA", "iso_region": "NA-1"}])
     ok = day_batch(spark, "2023-01-03", [dict(number="1"), dict(number="2")])
+    ok = ok.unionAll(ok).unionAll(day_batch(spark, "2023-01-09", [dict(number="1", dep_delay="30.0")]))
     counts = {r.table_name: r.row_count for r in loads.build_warehouse(spark, ok, reg, codes, workdir).collect()}
     assert counts == {"dim_airlines": 1, "dim_airports": 1, "dim_date": 1, "fct_flights": 2}
     stored = loads.read_stored(spark, workdir, "dim_airports", loads.DIM_AIRPORTS).first()
     assert stored.iso_country == "NA"
-    bad = ok.unionAll(ok)
-    with pytest.raises(facts.FactKeyError, match="pk repeats"):
-        loads.build_warehouse(spark, bad, reg, codes, workdir)
-    assert stored_fact(spark, workdir).count() == 2
+    assert {r.flight_number: r.delay_time for r in stored_fact(spark, workdir).collect()} == {1: 30, 2: 0}
 
 
 def test_load_daily_replaces_dates_and_repeats_safely(spark, workdir):
