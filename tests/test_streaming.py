@@ -8,6 +8,7 @@ from flightmart import streaming
 from flightmart.plans import dimensions, facts, loads
 from flightmart.sources import as_declared
 from flightmart.sources.schemas import RAW_FLIGHTS
+from flightmart.sources.versions import read_published
 from flightmart.streaming.jobs import DAILY_COUNTS, HOURLY_DELAYS, STREAM_FACT_COLUMNS
 from tests.helpers import airlines, assert_same_rows, flight, flights
 
@@ -68,7 +69,7 @@ def test_current_flights_stream_equals_batch_merge(spark, workdir):
 def test_daily_counts_restart_without_double_counting(spark, workdir):
     raw = run_in_two_goes(spark, workdir,
                           lambda s: [streaming.daily_airline_counts(s, workdir, f"{workdir}/ckpt")])
-    got = loads.read_stored(spark, workdir, "daily_airline_counts", DAILY_COUNTS).drop("month")
+    got = read_published(spark, workdir, "daily_airline_counts", DAILY_COUNTS, "month").drop("month")
     want = (facts.derive_fact(raw, keep=("received_at",)).groupBy("airline_iata_code", "dt")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_cancelled").alias("cancelled"),
                  F.max("received_at").alias("last_received_at")))
@@ -78,7 +79,7 @@ def test_daily_counts_restart_without_double_counting(spark, workdir):
 def test_hourly_delays_and_late_rows(spark, workdir):
     run_in_two_goes(spark, workdir, lambda s: [streaming.airport_hourly_delays(s, workdir, f"{workdir}/ckpt")])
     got = {(r.origin_airport, str(r.window_start)): (r.flights, r.delayed)
-           for r in loads.read_stored(spark, workdir, "airport_hourly_delays", HOURLY_DELAYS).collect()}
+           for r in read_published(spark, workdir, "airport_hourly_delays", HOURLY_DELAYS, "month").collect()}
     # The 2022-11-01 row arrives two months late and is not counted; the
     # bad-date row has no hour; 23:59 falls in the 23:00 window.
     assert got == {("AAA", "2023-01-02 09:00:00"): (5, 3), ("AAA", "2023-01-02 23:00:00"): (1, 0)}
