@@ -28,12 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.storage import stored
-from flightmart.llm.words import spaced_words, text_function
+from flightmart.llm.words import spaced_words, text_function, text_groups
 
 FREQUENT = 200_000
 CONTEXT_WORDS = 2
 DISCOUNT = 0.5
-GROUP_CHARS = 4_000_000
 #: Nats that a context must save over all its occurrences.
 MIN_GAIN = 10.0
 #: Closes a text; white space separates words, so no word equals it.
@@ -122,19 +121,6 @@ class SuffixTree:
         return self
 
 
-def _groups(texts: list[str | None]):
-    """Whole texts in groups of some million characters, which bounds memory."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text or "")
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def _tokens(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
     """The tokens of all texts in a row, and where each text begins."""
     tokens, begin = [], []
@@ -164,7 +150,7 @@ def fit_suffix_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: i
 
         def count_strings(batches):
             tree = model.value
-            for texts in (some for batch in batches for some in _groups(batch.column(0).to_pylist())):
+            for texts in (some for batch in batches for some in text_groups(batch.column(0).to_pylist())):
                 numbers = tree.numbers(_tokens(texts)[0])
                 *_, context = tree.contexts(numbers)
                 known = (context >= 0) & (numbers >= 0)
@@ -194,7 +180,7 @@ def language_model_report(docs: DataFrame, trains: Column) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(fit_suffix_tree(training, counts, total, distinct))
 
     def compute(texts):
-        return [row for some in _groups(texts) for row in score(model.value, some)]
+        return [row for some in text_groups(texts) for row in score(model.value, some)]
 
     def score(tree, texts):
         tokens, begin = _tokens(texts)

@@ -27,15 +27,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.storage import stored
-from flightmart.llm.words import mix, shingle_set, spaced_words, text_function
+from flightmart.llm.words import mix, shingle_sets, spaced_words, text_function, text_groups
 from flightmart.operators import connected_components
 
-BANDS, BAND_ROWS = 32, 5
+#: A pair that shares 80 % of its shingles agrees on some band but for one case in 50,000.
+BANDS, BAND_ROWS = 36, 6
 REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 9
 #: Chance that two unlike buckets agree: leading zeros agree in about a third
 #: of the cases, and then all mantissa bits have to.
 CHANCE_AGREEMENT = 2.0 ** -MANTISSA_BITS / 3
+#: Per bucket, a random order of all buckets.
+BORROWING = mix(np.arange(1, REGISTERS ** 2 + 1, dtype=np.uint64)).reshape(REGISTERS, REGISTERS)
 #: Shingles of one block when a leader's group is compared with itself.
 BLOCK_SHINGLES = 1 << 19
 
@@ -44,38 +47,55 @@ _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("band
 SKETCH_TYPE = "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>, registers: array<smallint>>"
 
 
-def registers_of(shingles: np.ndarray) -> np.ndarray:
-    """The compressed sketch of a set of shingle hashes; 0 is an empty bucket."""
-    h = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15))
-    bucket, rank = (h >> np.uint64(32)) % np.uint64(REGISTERS), (h & np.uint64(0xFFFFFFFF)) | np.uint64(1)
-    both = np.sort((bucket << np.uint64(32)) | rank)
-    bucket = (both >> np.uint64(32)).astype(np.int64)
-    least = np.flatnonzero(np.diff(bucket, prepend=-1))
+def registers_of(sets: list[np.ndarray]) -> np.ndarray:
+    """The compressed sketches of sets of shingle hashes, one row each.
+
+    An empty bucket takes the register of the filled bucket that comes first in
+    its own order of buckets, so that short texts agree on a register as often
+    as long ones of the same similarity.  The sketch of an empty set is 0.
+    """
+    out = np.zeros((len(sets), REGISTERS), dtype=np.int64)
+    h = mix(np.concatenate([*sets, np.empty(0, dtype=np.uint64)]) ^ np.uint64(0x9E3779B97F4A7C15))
+    both = (((h >> np.uint64(32)) % np.uint64(REGISTERS)) << np.uint64(32)) | (h & np.uint64(0xFFFFFFFF)) | np.uint64(1)
+    end = np.cumsum([len(s) for s in sets])
+    for s, e in zip(sets, end):
+        both[e - len(s):e].sort()
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = row * REGISTERS + (both >> np.uint64(32)).astype(np.int64)
+    least = np.flatnonzero(np.diff(place, prepend=-1))
     rank = (both[least] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     length = np.frexp(rank.astype(np.float64))[1]  # bits up to the leading one
     mantissa = ((rank << (33 - length)) & 0xFFFFFFFF) >> (32 - MANTISSA_BITS)
-    out = np.zeros(REGISTERS, dtype=np.int64)
-    out[bucket[least]] = ((33 - length) << MANTISSA_BITS) | mantissa
+    out.reshape(-1)[place[least]] = ((33 - length) << MANTISSA_BITS) | mantissa
+    for k in np.flatnonzero((out == 0).any(axis=1) & (out > 0).any(axis=1)):
+        filled, empty = np.flatnonzero(out[k]), np.flatnonzero(out[k] == 0)
+        out[k, empty] = out[k, filled[BORROWING[empty[:, None], filled].argmin(axis=1)]]
     return out
 
 
-def band_keys(registers: np.ndarray) -> np.ndarray:
-    """One key per band that has at least one filled register."""
-    rows = registers.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
+def band_keys(registers: np.ndarray) -> list[np.ndarray]:
+    """Per sketch, one key for each band that has at least one filled register."""
+    rows = registers.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+    key = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), rows.shape[:2])
     for k in range(BAND_ROWS):
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
-    return key[rows.any(axis=1)].view(np.int64)
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+    return [own[some] for own, some in zip(key.view(np.int64), rows.any(axis=2))]
+
+
+def _sets_of(texts, shingle_words: int):
+    """(set id, shingles) of every text, in groups that fit in memory."""
+    for group in text_groups(texts):
+        sets = shingle_sets([spaced_words(text) for text in group], shingle_words)
+        yield [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], sets
 
 
 def _sketch(shingle_words: int):
     def compute(texts):
         out = []
-        for text in texts:
-            shingles = shingle_set(spaced_words(text), shingle_words)
-            registers = registers_of(shingles)
-            out.append({"n_shingles": len(shingles), "set_id": xxhash.xxh3_128_digest(shingles.tobytes()),
-                        "bands": band_keys(registers), "registers": registers})
+        for ids, sets in _sets_of(texts, shingle_words):
+            registers = registers_of(sets)
+            out += [{"n_shingles": len(s), "set_id": i, "bands": b, "registers": r}
+                    for i, s, b, r in zip(ids, sets, band_keys(registers), registers.astype(np.int16))]
         return out
     return text_function(SKETCH_TYPE, _SKETCH, compute)
 
@@ -85,8 +105,8 @@ _SET = pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))])
 
 def _shingles(shingle_words: int):
     def compute(texts):
-        sets = [shingle_set(spaced_words(text), shingle_words) for text in texts]
-        return [{"set_id": xxhash.xxh3_128_digest(s.tobytes()), "shingles": s.view(np.int64)} for s in sets]
+        return [{"set_id": i, "shingles": s.view(np.int64)}
+                for ids, sets in _sets_of(texts, shingle_words) for i, s in zip(ids, sets)]
     return text_function("struct<set_id: binary, shingles: array<bigint>>", _SET, compute)
 
 

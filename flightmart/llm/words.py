@@ -39,17 +39,46 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(words: list[bytes], size: int) -> np.ndarray:
-    """Sorted distinct hashes of runs of ``size`` words; a shorter text is one
-    shingle, a text without words has none."""
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    h = hash_words(words)
-    n = max(1, len(h) - size + 1)
-    out = np.full(n, size if len(h) >= size else len(h), dtype=np.uint64)
-    for k in range(min(size, len(h))):
-        out = mix(out + h[k:k + n])
-    return np.unique(out)
+def distinct(sorted_values: np.ndarray) -> np.ndarray:
+    """The distinct values of a sorted array."""
+    first = np.empty(len(sorted_values), dtype=bool)
+    first[:1] = True
+    np.not_equal(sorted_values[1:], sorted_values[:-1], out=first[1:])
+    return sorted_values[first]
+
+
+def shingle_sets(texts: list[list[bytes]], size: int) -> list[np.ndarray]:
+    """Per text, given as its words, the sorted distinct hashes of its runs of
+    ``size`` words; a shorter text is one shingle, a text without words has none."""
+    h = hash_words([word for words in texts for word in words])
+    runs = np.full(max(0, len(h) - size + 1), size, dtype=np.uint64)
+    for k in range(size):
+        runs = mix(runs + h[k:k + len(runs)])
+    out, begin = [], 0
+    for words in texts:
+        n = len(words)
+        if n >= size:
+            own = np.sort(runs[begin:begin + n - size + 1])
+        else:
+            own = np.full(min(n, 1), n, dtype=np.uint64)
+            for k in range(n):
+                own = mix(own + h[begin + k])
+        out.append(distinct(own))
+        begin += n
+    return out
+
+
+def text_groups(texts: list[str | None], chars: int = 4_000_000):
+    """Whole texts in groups of some million characters, which bounds memory."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def text_function(returns: str, arrow_type, compute):
