@@ -42,9 +42,8 @@ BORROWING = mix(np.arange(1, REGISTERS ** 2 + 1, dtype=np.uint64)).reshape(REGIS
 #: Shingles of one block when a leader's group is compared with itself.
 BLOCK_SHINGLES = 1 << 19
 
-_SKETCH = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64())),
-                     ("registers", pa.list_(pa.int16()))])
-SKETCH_TYPE = "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>, registers: array<smallint>>"
+_SKETCH = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("bands", pa.list_(pa.int64()))])
+SKETCH_TYPE = "struct<n_shingles: bigint, set_id: binary, bands: array<bigint>>"
 
 
 def registers_of(sets: list[np.ndarray]) -> np.ndarray:
@@ -93,21 +92,22 @@ def _sketch(shingle_words: int):
     def compute(texts):
         out = []
         for ids, sets in _sets_of(texts, shingle_words):
-            registers = registers_of(sets)
-            out += [{"n_shingles": len(s), "set_id": i, "bands": b, "registers": r}
-                    for i, s, b, r in zip(ids, sets, band_keys(registers), registers.astype(np.int16))]
+            out += [{"n_shingles": len(s), "set_id": i, "bands": b}
+                    for i, s, b in zip(ids, sets, band_keys(registers_of(sets)))]
         return out
     return text_function(SKETCH_TYPE, _SKETCH, compute)
 
 
-_SET = pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))])
+_SET = pa.struct([("set_id", pa.binary()), ("registers", pa.list_(pa.int16())), ("shingles", pa.list_(pa.int64()))])
+SET_TYPE = "struct<set_id: binary, registers: array<smallint>, shingles: array<bigint>>"
 
 
 def _shingles(shingle_words: int):
     def compute(texts):
-        return [{"set_id": i, "shingles": s.view(np.int64)}
-                for ids, sets in _sets_of(texts, shingle_words) for i, s in zip(ids, sets)]
-    return text_function("struct<set_id: binary, shingles: array<bigint>>", _SET, compute)
+        return [{"set_id": i, "registers": r, "shingles": s.view(np.int64)}
+                for ids, sets in _sets_of(texts, shingle_words)
+                for i, r, s in zip(ids, registers_of(sets).astype(np.int16), sets)]
+    return text_function(SET_TYPE, _SET, compute)
 
 
 def _estimate(a, b):
@@ -183,11 +183,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = stored(docs.select("doc_id", _sketch(shingle_words)("text").alias("s")).select("doc_id", "s.*"), "sketches")
     classes = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
-        F.first("registers").alias("registers")), "classes")
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
+        "classes")
     pairs = stored(leader_pairs(classes), "pairs")
 
-    known = classes.select("set_id", "registers", "n_shingles")
+    active = pairs.select("set_id").union(pairs.select("leader")).distinct().join(
+        classes.select("set_id", "first_id"), "set_id")
+    sets = stored(docs.join(active, docs["doc_id"].eqNullSafe(active["first_id"]))
+                  .select("set_id", _shingles(shingle_words)("text").alias("s")).where("set_id = s.set_id")
+                  .select("set_id", "s.registers", "s.shingles").dropDuplicates(["set_id"]), "sets")
+
+    known = sets.select("set_id", "registers", F.size("shingles").alias("n_shingles"))
     filled, estimate = _estimate(F.col("a.registers"), F.col("b.registers"))
     least = percent / 100
     # Six standard deviations: a pair above the threshold practically never falls below this.
@@ -196,14 +202,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                .where(100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles"))
                .where(estimate >= least - 6 * F.sqrt(F.lit(least * (1 - least)) / filled))
                .select("leader", "set_id"))
-
-    active = pairs.select("set_id").union(pairs.select("leader")).distinct().join(
-        classes.select("set_id", "first_id"), "set_id")
-    sets = stored(docs.join(active, docs["doc_id"].eqNullSafe(active["first_id"]))
-                  .select("set_id", _shingles(shingle_words)("text").alias("s"))
-                  .where("set_id = s.set_id").select("set_id", "s.shingles").dropDuplicates(["set_id"]), "sets")
     common = F.size(F.array_intersect("shingles", "leader_shingles"))
-    links = (hopeful.join(sets, "set_id")
+    full = sets.select("set_id", "shingles")
+    links = (hopeful.join(full, "set_id")
              .join(sets.select(F.col("set_id").alias("leader"), F.col("shingles").alias("leader_shingles")), "leader")
              .where(100 * common >= percent * (F.size("shingles") + F.size("leader_shingles") - common))
              .select(F.col("leader").alias("src"), F.col("set_id").alias("dst")))
@@ -211,7 +212,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     members = _with_component(pairs.union(pairs.select("leader", F.col("leader").alias("set_id")).distinct()), near)
     members = stored(members.join(classes.select("set_id", "n_shingles"), "set_id"), "members")
-    more = connected_components(stored(_rest_of_groups(members, sets, percent), "more-links"))
+    more = connected_components(stored(_rest_of_groups(members, full, percent), "more-links"))
 
     component = (_with_component(classes.select("set_id", "first_id"), near)
                  .join(more.select(F.col("node").alias("component"), F.col("component").alias("wider")), "component",
