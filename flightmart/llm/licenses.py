@@ -1,7 +1,8 @@
 """License notices by ordered signature rules.
 
-A rule is a pattern over a text's lower-case words, with a keyword, a label, a
-priority and a weight.  Only rules whose keyword is among the text's words run.
+A rule is a pattern over a text's lower-case words, with keywords, a label, a
+priority and a weight.  Every match holds one of the keywords as a whole word, so
+only rules with a keyword among the text's words run.
 A detection inside another one of the same or higher priority is dropped, so a
 full notice hides the bare name within it; the few phrases in ``PHRASES`` always
 count.  The score of a text is the weight of its strongest detection.
@@ -98,19 +99,20 @@ FORMS = (
     (r"(the )?{} licen[cs]e", 2, 0.7),
     (r"licen[cs]e {}", 2, 0.7),
 )
-#: Notices without the name of a license: label, keyword, pattern, priority, weight.
+#: Notices without the name of a license: label, keywords, pattern, priority, weight.
 NOTICES = (
-    ("mit", "sublicense", r"permission is hereby granted free of charge to any person obtaining a copy", 5, 1.0),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy", 5, 1.0),
     ("isc", "fee", r"permission to use copy modify and or distribute this software for any purpose with or without fee",
      5, 1.0),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 5, 1.0),
     ("public-domain", "domain", r"(released|dedicated|placed) (in|in ?to|to) the public domain", 4, 0.9),
     ("public-domain", "domain", r"public domain", 1, 0.5),
     ("copyright", "copyright", r"copyright (c )?[12][0-9]{3}", 1, 0.6),
-    ("gpl", "gpl", r"(gnu )?gpl( ?v?[123])?", 1, 0.6),
-    ("lgpl", "lgpl", r"(gnu )?lgpl( ?v?[23])?( 1)?", 1, 0.6),
-    ("agpl", "agpl", r"(gnu )?agpl( ?v?3)?", 1, 0.6),
-    ("no-redistribution", "reproduced", r"(may|must) not be (copied|reproduced|redistributed)", 2, 0.8),
+    ("gpl", "gpl gpl1 gpl2 gpl3 gplv1 gplv2 gplv3", r"(gnu )?gpl( ?v?[123])?", 1, 0.6),
+    ("lgpl", "lgpl lgpl2 lgpl3 lgplv2 lgplv3", r"(gnu )?lgpl( ?v?[23])?( 1)?", 1, 0.6),
+    ("agpl", "agpl agpl3 agplv3", r"(gnu )?agpl( ?v?3)?", 1, 0.6),
+    ("no-redistribution", "copied reproduced redistributed",
+     r"(may|must) not be (copied|reproduced|redistributed)", 2, 0.8),
     ("no-redistribution", "permission", r"without (the )?(prior |express )*(written )?permission", 2, 0.7),
 )
 
@@ -118,16 +120,17 @@ NOTICES = (
 @dataclass(frozen=True)
 class Rule:
     label: str
-    keyword: bytes
+    keywords: frozenset[bytes]
     pattern: re.Pattern
     priority: int
     weight: float
     phrase: bool = False
 
 
-def _rule(label, keyword, pattern, priority, weight, phrase=False) -> Rule:
+def _rule(label, keywords, pattern, priority, weight, phrase=False) -> Rule:
     # Only whole words match; every word has one blank on either side.
-    return Rule(label, keyword.encode(), re.compile(rb"(?<= )" + pattern.encode() + rb"(?= )"), priority, weight, phrase)
+    return Rule(label, frozenset(keywords.encode().split()), re.compile(rb"(?<= )" + pattern.encode() + rb"(?= )"),
+                priority, weight, phrase)
 
 
 def license_rules() -> list[Rule]:
@@ -148,7 +151,7 @@ RESULT_TYPE = ("struct<n_words: bigint, places: array<struct<label: string, firs
 
 
 def _detect(rules: list[Rule], by_keyword: dict[bytes, list[int]], words: list[bytes]) -> list[dict]:
-    numbers = sorted(k for w in by_keyword.keys() & set(words) for k in by_keyword[w])
+    numbers = sorted({k for w in by_keyword.keys() & set(words) for k in by_keyword[w]})
     if not numbers:
         return []
     text = b" " + b" ".join(words) + b" "
@@ -176,7 +179,8 @@ def license_notices(text: Column | str) -> Column:
     rules = license_rules()
     by_keyword: dict[bytes, list[int]] = {}
     for k, rule in enumerate(rules):
-        by_keyword.setdefault(rule.keyword, []).append(k)
+        for keyword in rule.keywords:
+            by_keyword.setdefault(keyword, []).append(k)
 
     def compute(texts):
         each = map(plain_words, texts)

@@ -1,3 +1,6 @@
+import random
+from re import _parser
+
 from flightmart.llm.licenses import PHRASES, license_report, license_rules
 from tests.llm.brute import words
 
@@ -33,3 +36,41 @@ def test_inner_detection_is_dropped(spark):
     (row,) = license_report(spark.createDataFrame([(1, "released under the MIT License")], "doc_id long, text string")).collect()
     assert [(p.label, p.first_word, p.n_words) for p in row.places] == [("mit", 0, 5)]
     assert len(license_rules()) > 200
+
+
+def _example(parsed, r):
+    """A random text that a parsed pattern matches."""
+    out = b""
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                out += bytes([value])
+            case "IN":
+                kind, value = r.choice(value)
+                out += bytes([value if str(kind) == "LITERAL" else r.randint(*value)])
+            case "BRANCH":
+                out += _example(r.choice(value[1]), r)
+            case "SUBPATTERN":
+                out += _example(value[3], r)
+            case "MAX_REPEAT":
+                least, most, part = value
+                out += b"".join(_example(part, r) for _ in range(r.randint(least, min(most, least + 1))))
+    return out
+
+
+def test_every_match_of_a_rule_holds_a_keyword():
+    r = random.Random(5)
+    for rule in license_rules():
+        parsed = _parser.parse(rule.pattern.pattern)
+        for _ in range(60):
+            text = _example(parsed, r)
+            assert rule.pattern.search(b" " + text + b" "), (rule, text)
+            assert rule.keywords & set(text.split()), (rule, text)
+
+
+def test_notices_that_stand_alone(spark):
+    texts = {"Licensed under the GPLv3": "gpl", "LGPLv2": "lgpl", "AGPLv3": "agpl", "gpl3": "gpl", "May not be copied": "no-redistribution",
+             "must not be redistributed": "no-redistribution",
+             "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {list(texts)[x.doc_id]: x.labels for x in license_report(docs).collect()} == texts
