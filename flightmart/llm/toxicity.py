@@ -12,7 +12,8 @@ surplus of all passages over that level becomes a probability by a logistic
 curve fitted on the labelled texts.
 
 Odd input: a NULL or empty text has no passage and gets the score of a text
-without evidence; without labels of both kinds every text gets the same score.
+without evidence; without labels of both kinds every text gets the same score,
+below one half.
 """
 
 from __future__ import annotations
@@ -135,7 +136,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     totals = counts.agg(F.sum("other"), F.sum("toxic")).first()
     n0, n1 = (float(x or 0) for x in totals)
     if not n0 or not n1:
-        return ToxicityModel({}, -1.0)
+        return ToxicityModel({}, -1.0, intercept=-1.0, slope=0.0)
     share = (F.col("other") + F.col("toxic")) / (n0 + n1)
     a0, a1 = F.col("other") + share * prior_words, F.col("toxic") + share * prior_words
     log_odds = F.log(a1 / (n1 + prior_words - a1)) - F.log(a0 / (n0 + prior_words - a0))

@@ -52,5 +52,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 
 def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    assert len({x.score for x in toxicity_report(docs, spark.createDataFrame([], "doc_id long, toxic int")).collect()}) == 1
+    docs = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "?!")], "doc_id long, text string")
+    found = toxicity_report(docs, spark.createDataFrame([], "doc_id long, toxic int")).collect()
+    assert len({x.score for x in found}) == 1 and not any(x.predicted for x in found)
