@@ -13,6 +13,7 @@ from flightmart.llm.licenses import license_report
 from flightmart.llm.mixture import mixture_report
 from flightmart.llm.near_duplicates import near_duplicate_report
 from flightmart.llm.secrets import secret_report
+from flightmart.llm.simhash import simhash_report
 from flightmart.llm.toxicity import toxicity_report
 from flightmart.llm.url_rules import judge_urls
 
@@ -60,3 +61,8 @@ def score_language_model(spark: SparkSession, root: str) -> DataFrame:
 def find_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, known forms and random strings."""
     return secret_report(_table(spark, root, "documents"))
+
+
+def group_by_simhash(spark: SparkSession, root: str) -> DataFrame:
+    """Documents whose SimHash fingerprints differ in at most two bits, with components."""
+    return simhash_report(_table(spark, root, "documents"), shingle_words=3, radius=2)
