@@ -26,8 +26,15 @@ from flightmart.plans import (
     upkeep,
 )
 from flightmart.plans.facts import RAW_EXTRAS
-from flightmart.sources import RawTables, scratch_path, table_path
-from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, FCT_FLIGHTS
+from flightmart.sources import (
+    RawTables,
+    read_airline_registry,
+    read_airport_codes,
+    read_flight_records,
+    scratch_path,
+    table_path,
+)
+from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, DIM_DATE, FCT_FLIGHTS
 from flightmart.sources.versions import read_published
 from flightmart import streaming
 
@@ -114,6 +121,22 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return loads.build_warehouse(spark, t.flights(), t.airlines(), t.airports(), scratch_path(spark, "warehouse"))
 
 
+def warehouse_from_raw_files(spark: SparkSession, files: str) -> DataFrame:
+    """Build and store the warehouse from the files as delivered, and report
+    delays per year, airline and departure airport from the stored tables.
+
+    ``files`` holds flight rows as CSV files in ``flights``, the airline registry
+    in ``airlines`` (CSV) and the airport codes in ``airports`` (JSON records).
+    """
+    out = scratch_path(spark, "warehouse")
+    loads.build_warehouse(spark, read_flight_records(spark, f"{files}/flights", "csv"),
+                          read_airline_registry(spark, f"{files}/airlines", "csv"),
+                          read_airport_codes(spark, f"{files}/airports", "json"), out)
+    tables = [loads.read_stored(spark, out, name, schema) for name, schema in (
+        (loads.FACT, FCT_FLIGHTS), ("dim_date", DIM_DATE), ("dim_airlines", DIM_AIRLINES), ("dim_airports", DIM_AIRPORTS))]
+    return analytics.yearly_departure_performance(*tables)
+
+
 LOAD_COLUMNS = ("dt", "airline_iata_code", "flight_number", "origin_airport", "destination_airport",
                 "crs_departure_time", "departure_time", "delay_time", "is_delayed", "is_cancelled",
                 "main_delay_reason", "pk")
@@ -366,13 +389,13 @@ def flight_number_route_reuse(spark, root):
 def validate_flight_rows(spark, root):
     """Quarantine the failing rows, load the others, and return the failing ones."""
     out = scratch_path(spark, "validated")
-    loads.load_valid_rows(RawTables(spark, root).flights(), out)
+    loads.load_valid_rows(RawTables(spark, root).flights_as_stored(), out)
     return spark.read.parquet(table_path(out, "quarantine")).select(
         "source_file", "fl_date", "op_carrier", "op_carrier_fl_num", "reasons")
 
 
 def duplicate_flight_rows(spark, root):
-    return quality.duplicate_flight_rows(RawTables(spark, root).flights())
+    return quality.duplicate_flight_rows(RawTables(spark, root).flights_as_stored())
 
 
 def conflicting_flight_keys(spark, root):
@@ -427,7 +450,7 @@ def stream_fact_ingest(spark, root):
 
 def stream_late_row_quarantine(spark, root):
     out = scratch_path(spark, "stream-quarantine")
-    q1, q2 = streaming.quarantine_late_rows(RawTables(spark, root).flights_stream(), f"{out}/quarantine",
+    q1, q2 = streaming.quarantine_late_rows(RawTables(spark, root).flights_stream(keep_empty=True), f"{out}/quarantine",
                                             f"{out}/fct", f"{out}/_checkpoint")
     _await(q1, q2)
     return spark.read.parquet(f"{out}/quarantine").select(

@@ -50,6 +50,22 @@ def star_flights(current: DataFrame, airlines: DataFrame, airports: DataFrame) -
     )
 
 
+def yearly_departure_performance(fact: DataFrame, dates: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Delays per year, airline and departure airport over the star tables.
+
+    The year is that of the date dimension.  Flights are grouped before names
+    are attached, so those joins run over one row per group.
+    """
+    years = dates.select(F.col("dt").alias("_day"), "year")
+    by = ["year", "airline_iata_code", "origin_airport"]
+    grouped = join_dimension(fact, years, fact["dt"] == years["_day"]).groupBy(*by).agg(*measure_columns())
+    al = airlines.select(F.col("iata_code").alias("airline_iata_code"), F.col("name").alias("airline_name"))
+    ap = airports.select(F.col("iata_code").alias("origin_airport"), F.col("name").alias("origin_name"),
+                         F.col("iso_country").alias("origin_country"))
+    return join_dimension(join_dimension(grouped, al, "airline_iata_code"), ap, "origin_airport").select(
+        *by, "airline_name", "origin_name", "origin_country", "flights", "delayed", "cancelled", "mean_delay")
+
+
 def airline_performance(current: DataFrame, airlines: DataFrame) -> DataFrame:
     """Performance measures per airline code, with the airline's name."""
     m = performance_measures(current, ["airline_iata_code"])

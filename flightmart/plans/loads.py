@@ -28,8 +28,8 @@ from flightmart.plans.facts import (
     latest_versions,
 )
 from flightmart.plans.quality import split_valid
-from flightmart.sources.readers import table_path
-from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, DIM_DATE, FCT_FLIGHTS
+from flightmart.sources.readers import as_declared, table_path
+from flightmart.sources.schemas import DIM_AIRLINES, DIM_AIRPORTS, DIM_DATE, FCT_FLIGHTS, RAW_FLIGHTS
 from flightmart.sources.versions import publish_partitions, read_published
 from flightmart.sources.writers import (
     append_partitioned,
@@ -101,17 +101,17 @@ def load_valid_rows(raw: DataFrame, root: str) -> None:
     their reasons to the quarantine table."""
     valid, failing = split_valid(raw)
     failing.write.mode("append").parquet(table_path(root, "quarantine"))
-    append_partitioned(derive_fact(valid), table_path(root, FACT), "dt")
+    append_partitioned(derive_fact(as_declared(valid, RAW_FLIGHTS)), table_path(root, FACT), "dt")
 
 
-def load_flights(raw: DataFrame, root: str) -> dict:
+def load_flights(raw: DataFrame, root: str, replace: bool = False) -> dict:
     """Load the latest version of each flight in a set of raw rows."""
-    return store_fact(fact_to_store(raw), root)
+    return store_fact(fact_to_store(raw), root, replace)
 
 
-def store_fact(fact: DataFrame, root: str) -> dict:
-    """Check fact rows, then append them by dt and rebuild the date dimension
-    from all stored rows.
+def store_fact(fact: DataFrame, root: str, replace: bool = False) -> dict:
+    """Check fact rows, then append them by dt, or let them replace the stored
+    fact, and rebuild the date dimension from all stored rows.
 
     The rows are written once for the check and the load, each of which reads
     only the columns it needs.  Nothing is stored when a key repeats or is NULL
@@ -122,7 +122,8 @@ def store_fact(fact: DataFrame, root: str) -> dict:
     fact.write.parquet(staged)
     fact = spark.read.schema(fact.schema).parquet(staged)
     report = check_fact_keys(fact)
-    append_partitioned(fact, table_path(root, FACT), "dt")
+    store = overwrite_partitioned if replace else append_partitioned
+    store(fact, table_path(root, FACT), "dt")
     rebuild_dim_date(spark, root)
     return report
 
@@ -133,13 +134,14 @@ def build_warehouse(spark: SparkSession, flights: DataFrame, airlines: DataFrame
 
     The airline and airport groups are independent of the flights: they are
     stored first, and a failed fact key check (raised as ``FactKeyError``)
-    leaves them as built while storing neither dim_date nor the fact.
+    leaves them as built while storing neither dim_date nor the fact.  All
+    tables are replaced, so building again from the same inputs changes nothing.
     """
     al = materialize(dim_airlines(airlines))
     store_dim_airlines(al, root)
     ap = materialize(dim_airports(airports))
     store_dim_airports(ap, root)
-    report = load_flights(flights, root)
+    report = load_flights(flights, root, replace=True)
     dates = read_stored(spark, root, "dim_date", DIM_DATE).count()
     counts = [("dim_airlines", al.count()), ("dim_airports", ap.count()), ("dim_date", dates),
               ("fct_flights", report["n_rows"])]

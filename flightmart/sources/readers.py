@@ -2,7 +2,7 @@
 
 Every reader binds columns by name under a declared all-text schema (the
 delivery timestamp excepted) and fails when an expected column is missing, so
-a file with reordered or dropped columns can never be misread silently.
+a file with reordered or dropped columns is never misread.
 Names match without regard to case, and blanks stand for underscores.  Columns
 that no job reads may be absent.  Empty text is turned into NULL at this edge,
 but for airport records, where an empty code is a value.
@@ -15,26 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightmart.sources import schemas
-
+from flightmart.sources.raw_files import (
+    FILE_PATH,
+    MODIFIED,
+    MissingColumnsError,
+    check_columns,
+    plain_name,
+    read_csv_files,
+    read_json_records,
+)
 
 #: Columns that no job reads; NULL when an input lacks them.
 OPTIONAL = frozenset({"alias", "continent", "local_code"})
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that the jobs read."""
-
-
-def _check_columns(found, schema: T.StructType, what: str) -> None:
-    known = {plain_name(c) for c in found} | OPTIONAL
-    missing = [f.name for f in schema.fields if f.name not in known]
-    if missing:
-        raise MissingColumnsError(f"{what} lacks expected columns: {', '.join(missing)}")
-
-
-def plain_name(header: str) -> str:
-    """The column name that a file's header stands for."""
-    return header.strip().lower().replace(" ", "_")
+def _needed(schema: T.StructType, optional=OPTIONAL) -> list[str]:
+    return [name for name in schema.fieldNames() if name not in optional]
 
 
 def as_declared(df: DataFrame, schema: T.StructType, keep_empty: bool = False) -> DataFrame:
@@ -54,23 +50,18 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
                   what: str | None = None, keep_empty: bool = False, **options) -> DataFrame:
     """Read ``path`` in ``fmt`` under ``schema``, binding columns by name.
 
-    Parquet and JSON bind by name natively; CSV is read with its header and
-    ``enforceSchema=False`` so Spark checks the header against the schema.
+    Parquet binds by name natively; CSV files are bound by their own headers and
+    JSON records by their keys (see ``raw_files``).
     """
     what = what or path
+    needed = _needed(schema)
     if fmt == "parquet":
-        found = spark.read.parquet(path).columns
-        _check_columns(found, schema, what)
+        check_columns(spark.read.parquet(path).columns, needed, what)
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        header = spark.read.options(header=True, **options).csv(path).columns
-        _check_columns(header, schema, what)
-        in_file_order = T.StructType([T.StructField(n, T.StringType()) for n in header])
-        df = (spark.read.options(header=True, enforceSchema=False, **options)
-              .schema(in_file_order).csv(path))
+        df = read_csv_files(spark, path, needed, what, **options)
     elif fmt == "json":
-        df = spark.read.options(**options).option("primitivesAsString", True).json(path)
-        _check_columns(df.columns, schema, what)
+        df = read_json_records(spark, path, needed, schema.fieldNames(), what, **options)
     else:
         raise ValueError(f"unsupported input format {fmt!r}")
     return as_declared(df, schema, keep_empty)
@@ -86,20 +77,18 @@ def read_flight_records(spark: SparkSession, path: str, fmt: str = "parquet", **
 
     Parquet tables carry source_file and received_at.  Delivered CSV files
     (``path`` may be a glob over many files, read as one table, repeats kept)
-    get them from the file itself: its path, and its modification time as the
-    arrival time (wall clock in UTC).
+    may have them as columns; otherwise they come from the file itself: its
+    path, and its modification time as the arrival time (wall clock in UTC).
     """
     if fmt == "csv":
-        text = T.StructType([T.StructField(n, T.StringType()) for n in schemas.FLIGHT_TEXT_COLUMNS
-                             if n != "source_file"])
-        header = spark.read.options(header=True, **options).csv(path).columns
-        _check_columns(header, text, "flight rows")
-        in_file_order = T.StructType([T.StructField(n, T.StringType()) for n in header])
-        df = (spark.read.options(header=True, enforceSchema=False, **options).schema(in_file_order).csv(path)
-              .select("*", F.col("_metadata.file_path").alias("source_file"),
-                      F.to_utc_timestamp(F.col("_metadata.file_modification_time"),
-                                         F.current_timezone()).cast("timestamp_ntz").alias("received_at")))
-        return as_declared(df, schemas.RAW_FLIGHTS)
+        delivery = {"source_file": F.col(FILE_PATH),
+                    "received_at": F.to_utc_timestamp(F.col(MODIFIED), F.current_timezone()).cast("timestamp_ntz")}
+        df = read_csv_files(spark, path, _needed(schemas.RAW_FLIGHTS, delivery), "flight rows", **options)
+        if "received_at" in df.columns:
+            delivery["received_at"] = F.coalesce(F.col("received_at").try_cast("timestamp_ntz"), delivery["received_at"])
+        if "source_file" in df.columns:
+            delivery["source_file"] = F.coalesce("source_file", FILE_PATH)
+        return as_declared(df.withColumns(delivery), schemas.RAW_FLIGHTS)
     return read_declared(spark, path, schemas.RAW_FLIGHTS, fmt, what="flight rows", **options)
 
 
@@ -126,7 +115,7 @@ class RawTables:
     def flights_as_stored(self) -> DataFrame:
         """The flight table exactly as stored: empty text is kept."""
         path = table_path(self.root, "flight_records")
-        _check_columns(self.spark.read.parquet(path).columns, schemas.RAW_FLIGHTS, "flight rows")
+        check_columns(self.spark.read.parquet(path).columns, _needed(schemas.RAW_FLIGHTS), "flight rows")
         return self.spark.read.schema(schemas.RAW_FLIGHTS).parquet(path)
 
     def airlines(self) -> DataFrame:
@@ -135,15 +124,15 @@ class RawTables:
     def airports(self) -> DataFrame:
         return read_airport_codes(self.spark, table_path(self.root, "airport_codes"))
 
-    def flights_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def flights_stream(self, max_files_per_trigger: int | None = None, keep_empty: bool = False) -> DataFrame:
         """The flight rows read as a stream from the files of the table."""
         path = table_path(self.root, "flight_records")
-        _check_columns(self.spark.read.parquet(path).columns, schemas.RAW_FLIGHTS, "flight rows")
+        check_columns(self.spark.read.parquet(path).columns, _needed(schemas.RAW_FLIGHTS), "flight rows")
         reader = self.spark.readStream.schema(schemas.RAW_FLIGHTS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        source = path if is_directory(self.spark, path) else path + "*"
-        return as_declared(reader.parquet(source), schemas.RAW_FLIGHTS)
+        source = path if is_directory(self.spark, path) else f"{path[:-1]}[{path[-1]}]"  # a pattern for this one file
+        return as_declared(reader.parquet(source), schemas.RAW_FLIGHTS, keep_empty)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

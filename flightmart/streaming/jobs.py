@@ -20,6 +20,7 @@ from flightmart.functions import clock_minutes, to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.facts import derive_fact
 from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, touched_partitions
+from flightmart.sources.readers import as_declared
 from flightmart.sources.versions import publish_partitions, read_published
 from flightmart.sources.writers import materialize
 
@@ -66,7 +67,7 @@ def quarantine_late_rows(source: DataFrame, quarantine_path: str, fact_path: str
         F.date_diff(F.to_date("received_at"), derive_dt()).alias("lag_days"))
     q1 = _start(late.writeStream.format("parquet").option("path", quarantine_path)
                 .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"), trigger)
-    on_time = source.where(~late_row_condition(max_days))
+    on_time = as_declared(source.where(~late_row_condition(max_days)), source.schema)
     q2 = ingest_fact(on_time, fact_path, f"{checkpoint}/fact", trigger)
     return q1, q2
 
