@@ -23,6 +23,7 @@ from flightmart.plans import (
     operations,
     quality,
     sketches,
+    summaries,
     upkeep,
 )
 from flightmart.plans.facts import RAW_EXTRAS
@@ -161,6 +162,27 @@ def fact_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.fact_partition_sizes(spark, out)
 
 
+def compact_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Append the deliveries of each year apart, as loads over time do, then
+    compact the stored fact."""
+    out = scratch_path(spark, "append")
+    loads.append_deliveries(RawTables(spark, root).flights(), out)
+    return upkeep.compact_fact_partitions(spark, out)
+
+
+def refresh_airport_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Take the deliveries in three batches, the last month and the last week
+    apart, and return the stored summary."""
+    out = scratch_path(spark, "airport-days")
+    flights = RawTables(spark, root).flights()
+    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    last = flights.agg(F.max(day)).first()[0]
+    age = F.date_diff(F.lit(last), day)
+    for part in (age > 30, age.between(8, 30), age < 8):
+        summaries.refresh_airport_days(spark, flights.where(part), out)
+    return summaries.read_airport_days(spark, out)
+
+
 def restore_lost_flights(spark: SparkSession, root: str) -> DataFrame:
     """Put back what daily loads dropped, and report per date."""
     out = scratch_path(spark, "daily")
@@ -376,6 +398,10 @@ def airport_pagerank(spark, root):
     return network.airport_pagerank(_current(spark, root))
 
 
+def most_reliable_trips(spark, root):
+    return network.most_reliable_trips(network.route_reliability(_current(spark, root)))
+
+
 def hops_from_hub(spark, root):
     return network.hops_from_hub(_current(spark, root))
 

@@ -234,6 +234,23 @@ CURRENT_SCHEMA = T.StructType(
     + [T.StructField("received_at", T.TimestampNTZType()), T.StructField("month", T.DateType())])
 
 
+def merge_versions(spark: SparkSession, rows: DataFrame, root: str,
+                   extras: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Merge derived flight rows with the stored current flights by pk, without
+    storing anything: (latest version per delivered key, stored rows of the
+    months they touch, these months merged)."""
+    cols = [c for c in CURRENT_SCHEMA.fieldNames() if c != "month"]
+    incoming = (latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
+                .withColumn("month", F.trunc("dt", "month")))
+    incoming = materialize(incoming)
+    old = touched_partitions(read_published(spark, root, CURRENT, CURRENT_SCHEMA, "month"), incoming, "month")
+    if old.isEmpty():
+        # Nothing stored in these months yet: the batch's latest versions are
+        # the merged rows.
+        return incoming, old, incoming
+    return incoming, old, materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
+
+
 def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple[str, ...] = ()) -> None:
     """Merge derived flight rows (with received_at) into the stored
     current-flights table by pk.
@@ -247,18 +264,7 @@ def merge_current(spark: SparkSession, rows: DataFrame, root: str, extras: tuple
     same share of the table whether partitions are days or months, and months
     keep the file count small.
     """
-    cols = [c for c in CURRENT_SCHEMA.fieldNames() if c != "month"]
-    incoming = (latest_versions(rows.select(*cols, *extras), extra_order=extras).select(*cols)
-                .withColumn("month", F.trunc("dt", "month")))
-    incoming = materialize(incoming)
-    old = touched_partitions(read_published(spark, root, CURRENT, CURRENT_SCHEMA, "month"), incoming, "month")
-    if old.isEmpty():
-        # Nothing stored in these months yet: the batch's latest versions are
-        # the merged rows.
-        merged = incoming
-    else:
-        merged = materialize(latest_versions(old.union(incoming)).select(*cols, "month"))
-    publish_partitions(merged, root, CURRENT, "month")
+    publish_partitions(merge_versions(spark, rows, root, extras)[2], root, CURRENT, "month")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame:

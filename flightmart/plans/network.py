@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions import clock_minutes
 from flightmart.operators import connected_components, hops_from, pagerank, undirected_nodes
+from flightmart.sources.writers import materialize
 
 
 def _with_codes(current: DataFrame) -> DataFrame:
@@ -145,3 +146,56 @@ def flight_number_route_reuse(current: DataFrame) -> DataFrame:
     return g.where(F.col("routes") >= 2).select(
         "airline_iata_code", "flight_number", "routes", "flights",
         (F.col("_top") / F.col("flights")).alias("top_route_share"))
+
+
+def route_reliability(current: DataFrame, prior_flights: int = 20) -> DataFrame:
+    """(origin_airport, destination_airport, reliability): the share of good
+    flights per directed route, drawn towards the overall share by
+    ``prior_flights``, so that a few flights prove little.
+
+    A good flight is neither delayed nor cancelled.
+    """
+    good = ~F.col("is_delayed") & ~F.coalesce("is_cancelled", F.lit(False))
+    routes = materialize(current.where("origin_airport != destination_airport")
+                         .groupBy("origin_airport", "destination_airport")
+                         .agg(F.count("*").alias("flights"), F.count_if(good).alias("good")))
+    share = routes.agg(F.sum("good") / F.sum("flights")).first()[0] or 0.0
+    return routes.select("origin_airport", "destination_airport", (
+        (F.col("good") + prior_flights * share) / (F.col("flights") + prior_flights)).alias("reliability"))
+
+
+def most_reliable_trips(routes: DataFrame) -> DataFrame:
+    """The most reliable chain of routes between every two airports that some
+    chain joins; a trip's reliability is the product of its routes'.
+
+    Every round extends the trips that the last one improved by one route and
+    keeps what beats the best trip known, so there are as many rounds as the
+    longest best trip has routes.  Candidates are numbers only and are reduced
+    before the shuffle; paths are attached to the few that improve.  No route is
+    above 1, so a trip through the same airport twice never beats the shorter
+    one found before it.
+    """
+    spark = routes.sparkSession
+    codes = undirected_nodes(routes, "origin_airport", "destination_airport")
+    codes = materialize(codes.withColumn("id", F.monotonically_increasing_id()))
+    number = lambda column, name: codes.select(F.col("node").alias(column), F.col("id").alias(name))
+    legs = materialize(routes.join(number("origin_airport", "start"), "origin_airport")
+                       .join(number("destination_airport", "stop"), "destination_airport"))
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    best = improved = legs.select("start", "stop", "reliability", F.array("origin_airport", "destination_airport").alias("path"))
+    legs = legs.select(F.col("start").alias("via"), F.col("stop").alias("next"), F.col("reliability").alias("leg"),
+                       "destination_airport")
+    while not improved.isEmpty():
+        trips = improved.select("start", F.col("stop").alias("via"), "reliability").repartition(width, "start")
+        product = F.col("reliability") * F.col("leg")
+        longer = (trips.join(legs, "via").where("start != next").groupBy("start", F.col("next").alias("stop"))
+                  .agg(F.max(product).alias("longer"), F.max_by("via", product).alias("via")))
+        better = (longer.join(best.select("start", "stop", "reliability"), ["start", "stop"], "left")
+                  .where("reliability is null or longer > reliability"))
+        improved = materialize(
+            better.join(improved.select("start", F.col("stop").alias("via"), "path"), ["start", "via"])
+            .join(codes.select(F.col("id").alias("stop"), "node"), "stop")
+            .select("start", "stop", F.col("longer").alias("reliability"), F.array_append("path", F.col("node")).alias("path")))
+        best = materialize(best.join(improved, ["start", "stop"], "left_anti").union(improved))
+    return best.select(F.element_at("path", 1).alias("origin_airport"), F.element_at("path", -1).alias("destination_airport"),
+                       "reliability", "path")

@@ -113,3 +113,34 @@ def test_same_day_connections_against_pairs(spark):
 def test_undirected_nodes(spark):
     df = spark.createDataFrame([("a", "b"), ("b", "c"), ("d", "d")], "src string, dst string")
     assert sorted(r.node for r in undirected_nodes(df).collect()) == ["a", "b", "c", "d"]
+
+
+def test_most_reliable_trips_match_all_paths(spark):
+    rnd = random.Random(12)
+    names = "ABCDEFGH"
+    leg = {(a, b): rnd.choice([0.3, 0.6, 0.9, 1.0]) for a in names[:7] for b in names if a != b and rnd.random() < 0.3}
+    best = dict(leg)
+    for b in names:
+        for a in names:
+            for c in names:
+                if a != c and (a, b) in best and (b, c) in best:
+                    best[a, c] = max(best.get((a, c), 0), best[a, b] * best[b, c])
+    routes = spark.createDataFrame([(a, b, x) for (a, b), x in leg.items()],
+                                   "origin_airport string, destination_airport string, reliability double")
+    rows = network.most_reliable_trips(routes).collect()
+    assert len(rows) == len(best) > len(leg)
+    for r in rows:
+        assert abs(r.reliability - best[r.origin_airport, r.destination_airport]) < 1e-12
+        assert (r.path[0], r.path[-1]) == (r.origin_airport, r.destination_airport) and len(set(r.path)) == len(r.path)
+        product = 1.0
+        for step in zip(r.path, r.path[1:]):
+            product *= leg[step]
+        assert abs(product - r.reliability) < 1e-12
+    assert network.most_reliable_trips(routes.limit(0)).count() == 0
+
+
+def test_route_reliability_counts_good_flights(spark):
+    raw = flights(spark, [flight(number="1"), flight(number="2", dep_delay="5.0"), flight(number="3", cancelled="1.0"),
+                          flight(number="4", origin="CCC"), flight(number="5", dest="AAA"), flight(number="6", dest=None)])
+    got = {(r.origin_airport, r.destination_airport): r.reliability for r in network.route_reliability(current_flights(raw)).collect()}
+    assert got == {("AAA", "BBB"): (1 + 20 * 0.5) / 23, ("CCC", "BBB"): (1 + 20 * 0.5) / 21}

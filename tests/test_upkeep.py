@@ -68,3 +68,51 @@ def test_rates_change_with_later_deliveries(spark):
         (DAY(2023, 3, 1), 2, 1, 0, 0.5, 0.0, 0.5, 0.0),
         (DAY(2023, 4, 1), 3, 1, 1, pytest.approx(1 / 3), pytest.approx(1 / 3), pytest.approx(1 / 3 - 0.5),
          pytest.approx(1 / 3))]
+
+
+def _stored(spark, root):
+    rows = loads.read_stored(spark, root, loads.FACT, upkeep.FCT_FLIGHTS)
+    return sorted((str(r.dt), r.flight_number) for r in rows.collect())
+
+
+def _appended(spark, root):
+    for k in range(3):
+        batch = [flight(number=str(n)) for n in range(40)] + [flight(fl_date="no date"), flight(fl_date="2023-01-05")][:2 - k // 2]
+        loads.append_deliveries(flights(spark, batch).coalesce(1), root)
+
+
+def test_compaction_keeps_rows_and_changes_nothing_twice(spark, workdir):
+    _appended(spark, workdir)
+    rows = _stored(spark, workdir)
+    run = lambda **kw: {r.dt: (r.rows, r.files_before, r.files_after) for r in upkeep.compact_fact_partitions(spark, workdir, **kw).collect()}
+    assert run() == {DAY(2023, 1, 2): (120, 3, 1), None: (3, 3, 1), DAY(2023, 1, 5): (2, 2, 1)}
+    assert _stored(spark, workdir) == rows
+    assert run() == {DAY(2023, 1, 2): (120, 1, 1), None: (3, 1, 1), DAY(2023, 1, 5): (2, 1, 1)}
+    loads.append_deliveries(flights(spark, [flight(number="99")]), workdir)
+    assert run()[DAY(2023, 1, 2)] == (121, 2, 1)
+
+
+def test_large_dates_get_files_of_about_the_target(spark, workdir):
+    for _ in range(6):
+        loads.append_deliveries(flights(spark, [flight(number=str(n)) for n in range(40)]).coalesce(1), workdir)
+    (size,) = {r.bytes for r in upkeep._partition_files(spark, workdir).collect()}
+    for files_before in (6, 3):
+        (row,) = upkeep.compact_fact_partitions(spark, workdir, target_bytes=size // 3).collect()
+        assert (row.rows, row.files_before, row.files_after) == (240, files_before, 3)
+
+
+@pytest.mark.parametrize("stop_at", ["_copy_partitions", "_switch", "_log"])
+def test_compaction_resumes_after_a_stop(spark, workdir, monkeypatch, stop_at):
+    _appended(spark, workdir)
+    rows, work = _stored(spark, workdir), getattr(upkeep, stop_at)
+
+    def stops(*args, **kw):
+        if stop_at != "_log" or not kw["open_"]:
+            raise RuntimeError("stopped")
+        work(*args, **kw)
+    monkeypatch.setattr(upkeep, stop_at, stops)
+    with pytest.raises(RuntimeError):
+        upkeep.compact_fact_partitions(spark, workdir)
+    monkeypatch.undo()
+    assert {r.files_after for r in upkeep.compact_fact_partitions(spark, workdir).collect()} == {1}
+    assert _stored(spark, workdir) == rows
