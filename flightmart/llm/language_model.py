@@ -13,7 +13,8 @@ meet the table in buckets, whose number grows with the corpus; only the strings
 that make up at least one part in ``FREQUENT`` of the tokens, at most FREQUENT
 per length, are sent to every task, which saves moving them.  So is a bitmap of
 the listed strings: it spares most others the way, and when it fills up, more
-are looked up in vain.
+are looked up in vain.  A group of texts asks for each string once; the answers
+come back to the group and are summed there, so what moves grows with the strings.
 
 Odd input: a NULL or empty text is its end token alone; without training texts
 every token is unknown.
@@ -242,25 +243,23 @@ def fit_suffix_tree(texts: DataFrame, counts: DataFrame, total: int, distinct: i
 
 
 def _score_texts(doc_id: pa.DataType, words, often, listed, buckets: int):
-    """A function over batches of doc_id, held_out, row and text.  It gives each
-    text a row with what the frequent strings tell, and each bucket rows with
-    the codes of the others and the texts they come from."""
-    types = pa.schema([("bucket", pa.int32()), ("row", pa.int64()), ("doc_id", doc_id), ("held_out", pa.bool_()),
-                       ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("score", pa.float64()),
-                       ("gain", pa.float64()), ("text", pa.binary()), ("code", pa.binary())])
+    """A function over batches of doc_id, held_out, row and text.
 
+    It gives each text a row with what the frequent strings tell.  The other
+    strings of a group of texts are asked for once each: a row per bucket has
+    their codes in order, words last, and for every occurrence its text and
+    whether it is the first of its code.
+    """
     def filled(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [rows.column(f.name).cast(f.type) if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type)
-             for f in types], schema=types)
+        return _with_schema(rows, _asked_schema(doc_id))
 
     def score(batches):
         frequent, (often_codes, often_values), maybe = words.value, often.value, listed.value
         word_gain = _values(often_codes, often_values, frequent.codes)[1]
         word_gain[-1] = 0.0
-        for batch in batches:
+        for batch in _slices(batches):
             done = 0
-            for some in text_groups(batch.column("text").to_pylist()):
+            for some in text_groups(batch.column("text").to_pylist(), GROUP_CHARS):
                 part = batch.slice(done, len(some))
                 done += len(some)
                 tokens, begin = _tokens(some)
@@ -274,21 +273,63 @@ def _score_texts(doc_id: pa.DataType, words, often, listed, buckets: int):
                 found, value = _values(often_codes, often_values, strings)
                 sums = lambda at, x: np.bincount(at, x, minlength=len(some))
                 row = part.column("row").to_numpy()
+                group = np.full(len(some), row[0])
                 yield filled(pa.RecordBatch.from_pydict({
-                    "bucket": row % buckets, "row": row, "doc_id": part.column("doc_id"),
+                    "bucket": row % buckets, "group": group, "text": np.arange(len(some)), "doc_id": part.column("doc_id"),
                     "held_out": part.column("held_out"), "n_tokens": ends - begin,
                     "n_known": sums(text, numbers >= 0).astype(np.int64),
                     "score": sums(text, np.log10(frequent.n[numbers] + 1.0)),
                     "gain": sums(text, word_gain[numbers]) + sums(owner, value)}))
                 rare = numbers < 0
-                code = np.concatenate([codes[rare], strings[~found]])
-                place = (row - row[0]).astype(np.uint32)[np.concatenate([text[rare], owner[~found]])]
-                for packed in _packed((code % np.uint64(buckets)).astype(np.int32), buckets, text=place, code=code):
-                    yield filled(packed.append_column("row", pa.array(row[:1])))
+                code = np.concatenate([strings[~found], codes[rare]])
+                word = np.arange(len(code)) >= len(code) - rare.sum()
+                order = np.lexsort((code, word, code % np.uint64(buckets)))
+                code, word = code[order], word[order]
+                first = np.append(True, (code[1:] != code[:-1]) | (word[1:] != word[:-1]))[:len(code)]
+                for packed in _packed((code % np.uint64(buckets)).astype(np.int32), buckets, code=code, word=word, first=first,
+                                      texts=np.concatenate([owner[~found], text[rare]])[order].astype(np.uint16)):
+                    yield filled(_asked_once(packed).append_column("group", pa.array(row[:1])))
 
     return score
 
 
+#: Texts of a group are numbered with 16 bits.
+GROUP_TEXTS = 1 << 16
+
+
+def _slices(batches):
+    for batch in batches:
+        for k in range(0, batch.num_rows, GROUP_TEXTS):
+            yield batch.slice(k, GROUP_TEXTS)
+
+
+def _asked_schema(doc_id: pa.DataType) -> pa.Schema:
+    return pa.schema([("bucket", pa.int32()), *_kept_schema(doc_id), ("code", pa.binary())])
+
+
+def _kept_schema(doc_id: pa.DataType) -> pa.Schema:
+    """Rows of texts have all but the last four columns, packed strings these."""
+    return pa.schema([("group", pa.int64()), ("text", pa.int64()), ("doc_id", doc_id), ("held_out", pa.bool_()),
+                      ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("score", pa.float64()), ("gain", pa.float64()),
+                      ("texts", pa.binary()), ("first", pa.binary()), ("gains", pa.binary()), ("scores", pa.binary())])
+
+
+def _with_schema(rows, schema: pa.Schema):
+    """The rows with the schema's columns; absent ones are NULL."""
+    return type(rows).from_arrays(
+        [rows.column(f.name).cast(f.type) if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type)
+         for f in schema], schema=schema)
+
+
+def _asked_once(packed: pa.RecordBatch) -> pa.RecordBatch:
+    """Keep each code of a packed row once; ``n_known`` is the number of words."""
+    code, word, first = (np.frombuffer(packed.column(name)[0].as_py(), dtype=t)
+                         for name, t in (("code", np.uint64), ("word", bool), ("first", bool)))
+    return pa.RecordBatch.from_pydict({
+        "bucket": packed.column("bucket"), "texts": packed.column("texts"), "n_known": pa.array([int(word[first].sum())]),
+        "code": pa.array([code[first].tobytes()], pa.binary()), "first": pa.array([np.packbits(first).tobytes()], pa.binary())})
+
+
 def _values(codes: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each wanted code is among the sorted codes, and its value or 0."""
     if not len(codes):
@@ -299,25 +340,39 @@ def _values(codes: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[
 
 
 def _look_up(asked: pa.Table, tree: pa.Table) -> pa.Table:
-    """The rows of the texts as they are, and for the codes of a bucket the sums per text."""
-    names = ["row", "doc_id", "held_out", "n_tokens", *_SUMS]
+    """Answer the codes of a bucket by their gains, and by the scores of the
+    words among them; the rows of the texts stay as they are."""
+    kept = pa.schema([f for f in asked.schema if f.name not in ("bucket", "code")])
     packed = pc.is_valid(asked.column("code"))
-    out = [asked.filter(pc.invert(packed)).select(names)]
+    out = [asked.filter(pc.invert(packed)).select(kept.names)]
     codes = tree.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
-    codes, values = codes[order], [tree.column(name).to_numpy()[order] for name in _SUMS]
-    asked = asked.filter(packed) if len(codes) else asked.slice(0, 0)
-    for row, text, code in zip(*(asked.column(name).to_pylist() for name in ("row", "text", "code"))):
-        text, code = np.frombuffer(text, dtype=np.uint32), np.frombuffer(code, dtype=np.uint64)
-        at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        found = codes[at] == code
-        text, at = text[found], at[found]
-        own, place = np.unique(text, return_inverse=True)
-        sums = {name: np.bincount(place, x[at], minlength=len(own)) for name, x in zip(_SUMS, values)}
-        columns = {"row": row + own.astype(np.int64)} | sums
-        out.append(pa.table([pa.array(columns[f.name]).cast(f.type) if f.name in columns else pa.nulls(len(own), f.type)
-                             for f in out[0].schema], schema=out[0].schema))
-    return pa.concat_tables(out)
+    codes, gain, score = codes[order], *(tree.column(name).to_numpy()[order] for name in ("gain", "score"))
+    asked = asked.filter(packed)
+    for group, texts, first, words, code in zip(*(asked.column(n).to_pylist() for n in ("group", "texts", "first", "n_known", "code"))):
+        code = np.frombuffer(code, dtype=np.uint64)
+        out.append(_with_schema(pa.table({
+            "group": [group], "texts": pa.array([texts], pa.binary()), "first": pa.array([first], pa.binary()),
+            "gains": pa.array([_values(codes, gain, code)[1].tobytes()], pa.binary()),
+            "scores": pa.array([_values(codes, score, code[len(code) - words:])[1].tobytes()], pa.binary())}), kept))
+    return pa.concat_tables(out).cast(kept)
+
+
+def _add_up(group: pa.Table) -> pa.Table:
+    """Add the answers to the texts of a group."""
+    packed = pc.is_valid(group.column("texts"))
+    texts = group.filter(pc.invert(packed)).sort_by("text")
+    sums = {name: texts.column(name).to_numpy().copy() for name in _SUMS}
+    answers = group.filter(packed)
+    for own, first, gains, scores in zip(*(answers.column(n).to_pylist() for n in ("texts", "first", "gains", "scores"))):
+        own, gains, scores = np.frombuffer(own, dtype=np.uint16), np.frombuffer(gains), np.frombuffer(scores)
+        place = np.cumsum(np.unpackbits(np.frombuffer(first, dtype=np.uint8), count=len(own))) - 1
+        scores = np.append(np.zeros(len(gains) - len(scores)), scores)[place]
+        add = lambda x: np.bincount(own, x, minlength=texts.num_rows)
+        sums["gain"] += add(gains[place])
+        sums["score"] += add(scores)
+        sums["n_known"] += add(scores > 0).astype(np.int64)  # a known word occurs, so its score is above 0
+    return pa.table({name: texts.column(name) for name in ("doc_id", "held_out", "n_tokens")} | sums)
 
 
 def language_model_report(docs: DataFrame, trains: Column) -> DataFrame:
@@ -341,14 +396,13 @@ def language_model_report(docs: DataFrame, trains: Column) -> DataFrame:
     rows = docs.select("doc_id", (~trains).alias("held_out"), F.monotonically_increasing_id().alias("row"), "text")
     kind = docs.schema["doc_id"].dataType
     score = _score_texts(to_arrow_type(kind), words, often, send(Bitmap(tree.where("n_known = 0"))), buckets)
-    kept = f"row long, doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, score double, gain double"
-    asked = rows.mapInArrow(score, f"bucket int, {kept}, text binary, code binary")
+    result = f"doc_id {kind.simpleString()}, held_out boolean, n_tokens long, n_known long, score double, gain double"
+    kept = f"group long, text long, {result}, texts binary, first binary, gains binary, scores binary"
+    asked = rows.mapInArrow(score, f"bucket int, {kept}, code binary")
     bucket = F.when(F.col("code") >= 0, F.col("code") % buckets).otherwise(
         (F.col("code") % buckets + (1 << 64) % buckets + buckets) % buckets).cast("int")
     found = (asked.groupBy("bucket").cogroup(tree.withColumn("bucket", bucket).groupBy("bucket"))
-             .applyInArrow(_look_up, kept).groupBy("row")
-             .agg(F.first("doc_id", True).alias("doc_id"), F.first("held_out", True).alias("held_out"),
-                  *[F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)]))
+             .applyInArrow(_look_up, kept).groupBy("group").applyInArrow(_add_up, result))
     base = F.col("score") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                         base.alias("base_score"), (base + F.col("gain") / math.log(10)).alias("score"))
