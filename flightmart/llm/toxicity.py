@@ -1,10 +1,12 @@
 """Toxic passages by maximum-scoring segments.
 
-A word stands for its stem, its first few letters, so that inflected forms
-count together.  A stem scores the log-odds of appearing in toxic rather than
-other texts, smoothed by a Dirichlet prior that follows its overall share.  Stems
-without a significant difference share one common score, which is slightly
-negative.  One linear scan per text finds all maximal segments of the running
+A word scores the log-odds of appearing in toxic rather than other texts,
+smoothed by a Dirichlet prior that follows its overall share.  A word without a
+significant difference scores the mean of its parts, runs of four characters
+with log-odds of their own, so that inflected forms are recognised; parts without
+a difference share one common score, which is slightly negative, and so do words
+that other texts use although their parts look toxic.  Where a script has no
+blanks between words, every two neighbouring characters are a word.  One linear scan per text finds all maximal segments of the running
 sum; a segment is a passage when chance alone would rarely produce its score
 in a text of that length (Karlin-Altschul: with log-odds scores, the expected
 number of chance segments of score S among n words is K n exp(-S)).  The
@@ -19,9 +21,9 @@ below one half.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,16 @@ from flightmart.llm.words import plain_words, text_function
 
 #: Labelled texts used to fit, at most about this many.
 SAMPLE_ROWS = 200_000
-#: Bytes of a word that make its stem.
-STEM = 4
+#: Characters of a part of a word.
+PART_CHARS = 4
+#: Marks a part; no word holds this character.
+PART = b"\x01"
+#: Other texts with a word, from which on its parts count for nothing.
+KNOWN_USES = 5
+#: Scores of further words that a task remembers.
+REMEMBERED = 300_000
+#: Thai to Myanmar, Khmer, and Chinese and Japanese characters.
+_UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\U00020000-\U0003FFFF]+")
 #: Labelled texts used for the logistic curve, at most about this many.
 CALIBRATION_ROWS = 40_000
 
@@ -69,12 +79,45 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
+def _pairs(run: re.Match) -> str:
+    chars = run[0]
+    return " " + " ".join(chars[k:k + 2] for k in range(max(1, len(chars) - 1))) + " "
+
+
+def units(text: str | None) -> list[bytes]:
+    """The words of a text; pairs of characters where words have no blanks between them."""
+    return plain_words(_UNSPACED.sub(_pairs, text) if text and not text.isascii() else text)
+
+
+def parts(word: bytes) -> set[bytes]:
+    """The runs of characters that a word consists of."""
+    chars = word.decode("utf-8", "surrogatepass")
+    return {PART + chars[k:k + PART_CHARS].encode("utf-8", "surrogatepass") for k in range(max(1, len(chars) - PART_CHARS + 1))}
+
+
+class WordScores(dict):
+    """Scores by word and part; other words score the mean of their parts."""
+
+    def __init__(self, scores: dict[bytes, float], other: float):
+        super().__init__(scores)
+        self.other = other
+
+    def __missing__(self, word: bytes) -> float:
+        own = [self.get(part, self.other) for part in parts(word)]
+        score = sum(own) / len(own)
+        if len(self) < REMEMBERED:
+            self[word] = score
+        return score
+
+    def __reduce__(self):
+        return WordScores, (dict(self), self.other)
+
+
 @dataclass
 class ToxicityModel:
-    """Scores by stem, the score of all other stems, K, and the logistic curve."""
+    """Scores by word, K, and the logistic curve."""
 
-    stem_scores: dict[bytes, float]
-    other: float
+    scores: WordScores
     log_k: float = 0.0
     intercept: float = 0.0
     slope: float = 1.0
@@ -82,9 +125,8 @@ class ToxicityModel:
     def judge(self, texts: list[str | None]) -> list[dict]:
         out = []
         for text in texts:
-            words = stems(text)
-            scores = np.fromiter(map(self.stem_scores.get, words, repeat(self.other)), dtype=np.float64,
-                                 count=len(words))
+            words = units(text)
+            scores = np.fromiter(map(self.scores.__getitem__, words), dtype=np.float64, count=len(words))
             level = max(0.0, self.log_k + math.log(len(words) + 1))
             segments = maximal_segments(scores)
             passages = [s for s in segments if s[2] > level]
@@ -96,19 +138,18 @@ class ToxicityModel:
         return out
 
 
-def stems(text: str | None) -> list[bytes]:
-    return [w[:STEM] for w in plain_words(text)]
-
-
-def _count_stems(batches):
+def _count_units(batches):
+    """The texts that have a word or a part; repetition within a text proves nothing."""
     for batch in batches:
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            counts[label].update(stems(text))
+            words = set(units(text))
+            counts[label].update(words)
+            counts[label].update({part for word in words for part in parts(word)})
         found = list(counts[0].keys() | counts[1].keys())
         yield pa.RecordBatch.from_arrays(
             [pa.array(found, pa.binary()), pa.array([counts[0][w] for w in found], pa.int64()),
-             pa.array([counts[1][w] for w in found], pa.int64())], names=["stem", "other", "toxic"])
+             pa.array([counts[1][w] for w in found], pa.int64())], names=["unit", "other", "toxic"])
 
 
 def sample_rows(df: DataFrame, most: int, key: str) -> DataFrame:
@@ -118,33 +159,42 @@ def sample_rows(df: DataFrame, most: int, key: str) -> DataFrame:
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", prior_words: float = 2000.0,
-                 min_z: float = 3.0, min_log_odds: float = 1.5,
+                 min_z: float = 5.0, min_log_odds: float = 1.5,
                  sample: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on labelled texts (1 toxic, 0 not; other labels are left out).
 
     ``prior_words`` is the weight of the Dirichlet prior in words, ``min_z``
-    and ``min_log_odds`` the significance and the size of the difference that a
-    stem needs for a score of its own.  The second keeps ordinary words apart
+    and ``min_log_odds`` the significance (the root of the log-likelihood ratio)
+    and the size of the difference that a word or part needs for a score of its own.  The second keeps ordinary words apart
     that one kind of text merely uses somewhat more, say by its language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1))
     rows = sample_rows(rows, sample, "text")
-    counts = (rows.mapInArrow(_count_stems, "stem binary, other long, toxic long")
-              .groupBy("stem").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
-    counts = materialize(counts)
-    totals = counts.agg(F.sum("other"), F.sum("toxic")).first()
+    counts = (rows.mapInArrow(_count_units, "unit binary, other long, toxic long")
+              .groupBy("unit").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
+    counts = materialize(counts.withColumn("is_word", F.substring("unit", 1, 1) != F.lit(PART)))
+    totals = counts.where("is_word").agg(F.sum("other"), F.sum("toxic")).first()
     n0, n1 = (float(x or 0) for x in totals)
     if not n0 or not n1:
-        return ToxicityModel({}, -1.0, intercept=-1.0, slope=0.0)
+        return ToxicityModel(WordScores({}, -1.0), intercept=-1.0, slope=0.0)
     share = (F.col("other") + F.col("toxic")) / (n0 + n1)
     a0, a1 = F.col("other") + share * prior_words, F.col("toxic") + share * prior_words
     log_odds = F.log(a1 / (n1 + prior_words - a1)) - F.log(a0 / (n0 + prior_words - a0))
-    own = (counts.select("stem", "other", "toxic", log_odds.alias("d"), F.sqrt(1 / a0 + 1 / a1).alias("sd"))
-           .where(F.abs(F.col("d")) > F.greatest(F.lit(min_log_odds), min_z * F.col("sd"))).toPandas())
-    scores = dict(zip(map(bytes, own["stem"]), own["d"].astype(float)))
-    rest1, rest0 = n1 - own["toxic"].sum() + 1, n0 - own["other"].sum() + 1
-    model = ToxicityModel(scores, min(-1e-3, math.log(rest1 / n1) - math.log(rest0 / n0)))
+    texts = F.col("other") + F.col("toxic")
+    part = lambda n, share: F.when(n > 0, n * F.log(n / (texts * share))).otherwise(0.0)
+    ratio = 2 * (part(F.col("other"), n0 / (n0 + n1)) + part(F.col("toxic"), n1 / (n0 + n1)))
+    judged = counts.select("unit", "is_word", "other", "toxic", log_odds.alias("d"), ratio.alias("ratio"))
+    own = judged.where((F.abs("d") > min_log_odds) & (F.col("ratio") > min_z ** 2)).toPandas()
+    words = own[own["is_word"]]
+    rest1, rest0 = n1 - words["toxic"].sum() + 1, n0 - words["other"].sum() + 1
+    other = min(-1e-3, math.log(rest1 / n1) - math.log(rest0 / n0))
+    scores = WordScores(dict(zip(map(bytes, own["unit"]), own["d"].astype(float))), other)
+    # Words that other texts do use, though their parts look toxic.
+    misjudged = F.arrow_udf(lambda unit: pa.array([scores[w] > 0 for w in unit.to_pylist()], pa.bool_()), "boolean")
+    usual = judged.where(F.col("is_word") & (F.col("other") >= KNOWN_USES) & (F.col("d") < min_log_odds)).where(misjudged("unit"))
+    scores.update({bytes(r["unit"]): other for r in usual.select("unit").toLocalIterator()})
+    model = ToxicityModel(scores)
     return _calibrate(model, sample_rows(rows, CALIBRATION_ROWS, "text"))
 
 

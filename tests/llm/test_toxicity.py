@@ -55,3 +55,26 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, ""), (3, None), (4, "?!")], "doc_id long, text string")
     found = toxicity_report(docs, spark.createDataFrame([], "doc_id long, toxic int")).collect()
     assert len({x.score for x in found}) == 1 and not any(x.predicted for x in found)
+
+
+def test_words_that_begin_alike_and_scripts_without_blanks(spark):
+    """Made-up labels: a Russian word and two Chinese characters mark toxic texts."""
+    r = random.Random(5)
+    russian, chinese = ["привет", "проект", "природа", "правда", "весна", "город"], "天地人山水火木金土日月"
+    docs, labels = [], []
+    for i in range(500):
+        words = [r.choice(russian) for _ in range(30)]
+        run = [r.choice(chinese) for _ in range(40)]
+        if i % 4 == 0:
+            for k in (5, 15, 25):
+                words[k] = "президент" + r.choice(["", "а", "ом"])
+            run[20:20] = "恶毒恶毒"
+        docs.append((i, " ".join(words) if i % 3 else "".join(run)))
+        labels.append((i, int(i % 4 == 0)))
+    docs += [(1000, "правда " * 5 + "президентами президенту президентов"), (1001, "правда проект природа " * 9),
+             (1002, chinese * 4 + "恶毒恶毒" + chinese), (1003, chinese * 6)]
+    found = {x.doc_id: x for x in toxicity_report(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                  spark.createDataFrame(labels, "doc_id long, toxic int")).collect()}
+    held = [x for x in found.values() if x.held_out and x.doc_id < 500]
+    assert sum(x.predicted == (x.doc_id % 4 == 0) for x in held) >= 0.97 * len(held)
+    assert [found[k].predicted for k in range(1000, 1004)] == [1, 0, 1, 0]
