@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightmart.llm.contamination import benchmark_blocks, remove_contaminated
 from flightmart.llm.mixture import mixture_report
 from flightmart.llm.near_duplicates import near_duplicates
-from flightmart.llm.secrets import fit_ratio, labelled_samples, redact, secrets
+from flightmart.llm.secrets import fit_ratio, labelled_samples, redact
 from flightmart.llm.storage import stored
 from flightmart.llm.toxicity import fit_on_labels, toxicity
 
@@ -39,12 +39,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
-    _, spans = secrets("text", fit_ratio(labelled_samples(docs)))
-    clean = docs.withColumn("_spans", spans).withColumn("text", redact(F.col("text"), F.col("_spans")))
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast("long"))
-                                 .otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    clean = redact(rows, "text", fit_ratio(labelled_samples(docs)))
+    changed = {"text": F.col("text"), "n_chars": F.when(
+        F.col("text") == F.col("row.text"), F.col("row.n_chars")).otherwise(F.length("text"))} if "n_chars" in docs.columns else {
+        "text": F.col("text")}
+    return clean.select(*[changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
