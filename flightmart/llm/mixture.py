@@ -128,16 +128,25 @@ def mix(docs: DataFrame, sources: str, size: str, targets: dict, seed: int = 0,
             .drop("_pattern", "_cell", "rounds", "cut", "part"))
 
 
-def mixture_report(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
-    """Mix all documents: sources in code-point order weigh ``weights`` in turn,
-    NULL last, and share out as many words as there are."""
-    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    rows = sized.groupBy("source").agg(F.sum("size").alias("n")).collect()
+def mix_documents(docs: DataFrame, size: Column, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+    """(row, doc_id, size, source_size, target, taken), ``row`` holding the whole
+    document and ``size`` its words: sources in code-point order weigh ``weights`` in turn, NULL last,
+    and share out as many words as there are."""
+    docs = docs.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("size"))
+    rows = docs.groupBy("source").agg(F.sum("size").alias("n")).collect()
     sizes = {r["source"]: r["n"] for r in rows}
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     targets = share_out(sizes, {s: weights[k % len(weights)] for k, s in enumerate(order)})
-    mixed = mix(sized.withColumn("_sources", F.array("source")), "_sources", "size", targets, seed)
+    mixed = mix(docs.withColumn("_sources", F.array("source")), "_sources", "size", targets, seed)
     known = docs.sparkSession.createDataFrame(
         [(s, sizes[s], targets[s]) for s in order], "source string, source_size long, target double")
-    return (mixed.join(known, mixed["source"].eqNullSafe(known["source"]))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+    # One row per source, no more than the flow has just held.
+    return (mixed.join(F.broadcast(known), mixed["source"].eqNullSafe(known["source"]))
+            .select("row", "doc_id", "size", "source_size", "target", "taken"))
+
+
+def mixture_report(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = 0) -> DataFrame:
+    """Per document: the words it has, its source's words and target, and the
+    words that the mix takes of it."""
+    sized = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    return mix_documents(sized, F.col("size"), weights, seed).drop("row")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.llm.contamination import benchmark_blocks, remove_contaminated
-from flightmart.llm.mixture import mixture_report
+from flightmart.llm.mixture import mix_documents, word_count
 from flightmart.llm.near_duplicates import near_duplicates
 from flightmart.llm.secrets import fit_ratio, labelled_samples, redact
 from flightmart.llm.storage import stored
@@ -48,5 +48,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The words that the mix takes of every document."""
-    return mixture_report(docs)
+    """The documents that the mix takes, with ``taken``, the words to take of
+    each: above its own length, it is read more than once."""
+    taken = mix_documents(docs, word_count("text")).where("taken > 0")
+    return taken.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "taken"], "taken")

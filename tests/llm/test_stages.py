@@ -2,6 +2,7 @@
 
 import random
 
+import corpus_pipeline
 from flightmart.llm import stages
 from tests.llm.brute import runs
 
@@ -34,6 +35,16 @@ def test_stages_keep_clean_documents(spark, workdir):
     assert blank.count() == fair.count() and blank.columns == table.columns
     assert blank.where("doc_id = 304").first().text.endswith(" [secret]")
     mixed = stages.mix_sources(spark, blank, workdir)
-    assert mixed.count() == blank.count()
+    assert mixed.columns == [*table.columns, "taken"]
+    texts = {(x.doc_id, x.text) for x in blank.collect()}
+    taken = mixed.collect()
+    assert taken and all(0 < x.taken <= 3 * len(runs(x.text)) and (x.doc_id, x.text) in texts for x in taken)
+    assert abs(sum(x.taken for x in taken) - sum(len(runs(t)) for _, t in texts)) <= len(texts)
+    assert {"s0", "s1", "s2", None} >= {x.source for x in taken} > {"s1", "s2"}
+
+    table.write.parquet(f"{workdir}/documents.parquet")
+    whole = corpus_pipeline.run(spark, workdir)
+    kept = {x.doc_id for x in whole.collect()}
+    assert whole.columns == mixed.columns and kept and not kept & {1, 6, 302, 303, 305}
     for stage in (stages.drop_near_duplicates, stages.drop_contaminated, stages.blank_secrets, stages.mix_sources, stages.drop_toxic):
         assert stage(spark, table.limit(0), workdir).count() == 0
