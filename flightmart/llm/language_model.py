@@ -49,8 +49,8 @@ END = b"\n"
 _SUMS = ("n_known", "score", "gain")
 #: Training tokens per bucket of strings.
 BUCKET_TOKENS = 2_000_000
-#: Characters of the texts whose strings are gathered before they are sent.
-GROUP_CHARS = 8_000_000
+#: Characters of the texts whose strings are gathered before they are counted.
+GROUP_CHARS = 6_000_000
 #: The bitmap has 2 ** (SLICE_BITS + PLACE_BITS) bits.
 SLICE_BITS, PLACE_BITS = 8, 20
 
@@ -259,15 +259,17 @@ def _score_texts(doc_id: pa.DataType, words, often, listed, buckets: int):
         word_gain[-1] = 0.0
         for batch in _slices(batches):
             done = 0
-            for some in text_groups(batch.column("text").to_pylist(), GROUP_CHARS):
+            for some in text_groups(batch.column("text").to_pylist()):
                 part = batch.slice(done, len(some))
                 done += len(some)
                 tokens, begin = _tokens(some)
+                ends = np.append(begin[1:], len(tokens))
                 numbers, codes = frequent.read(tokens)
+                del tokens
                 pairs, longer, triples = _strings(codes)
-                ends = np.append(begin[1:], len(tokens))
                 text = np.repeat(np.arange(len(some)), ends - begin)
                 strings, owner = np.concatenate([pairs, triples]), np.concatenate([text, text[longer]])
+                del pairs, triples
                 hit = np.flatnonzero(maybe(strings))
                 strings, owner = strings[hit], owner[hit]
                 found, value = _values(often_codes, often_values, strings)
@@ -286,6 +288,7 @@ def _score_texts(doc_id: pa.DataType, words, often, listed, buckets: int):
                 order = np.lexsort((code, word, code % np.uint64(buckets)))
                 code, word = code[order], word[order]
                 first = np.append(True, (code[1:] != code[:-1]) | (word[1:] != word[:-1]))[:len(code)]
+                del strings
                 for packed in _packed((code % np.uint64(buckets)).astype(np.int32), buckets, code=code, word=word, first=first,
                                       texts=np.concatenate([owner[~found], text[rare]])[order].astype(np.uint16)):
                     yield filled(_asked_once(packed).append_column("group", pa.array(row[:1])))
