@@ -24,22 +24,41 @@ def undirected_nodes(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Direction is ignored.  Labels spread by min-label propagation: each round
-    every node takes the smallest label among itself and its neighbours,
-    until no label changes.  Returns (node, component).
+    Direction is ignored.  Links are kept as (node, smaller node) and rewired in
+    rounds: first every node hands the smallest node it knows to its larger
+    neighbours, then to its smaller ones and itself.  This about halves the
+    distances, so the rounds grow with the logarithm of the longest chain; they
+    end when every node is linked only to the smallest of its component.
+    Returns (node, component).
     """
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = materialize(links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(undirected_nodes(edges, src, dst).select("node", F.col("node").alias("component")))
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("component"))
-        nxt = materialize(labels.union(offered).groupBy("node").agg(F.min("component").alias("component")))
-        changed = (nxt.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.component") != F.col("o.component")).count())
-        labels = nxt
-        if changed == 0:
-            return labels
+    a, b = F.col(src), F.col(dst)
+    links = materialize(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct())
+    while not _are_stars(links):
+        links = materialize(_link_smaller(materialize(_link_larger(links))))
+    return (undirected_nodes(edges, src, dst).join(links, "node", "left")
+            .select("node", F.coalesce("low", "node").alias("component")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("low", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every node to the smallest it knows, itself included."""
+    both = links.select("node", F.col("low").alias("other")).union(links.select("low", "node"))
+    least = both.groupBy("node").agg(F.min(F.least("node", "other")).alias("low"))
+    return links.select(F.col("low").alias("node"), F.col("node").alias("other")).join(least, "node").select(
+        F.col("other").alias("node"), "low").distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of these."""
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
+    return (links.join(least, "node").where("low != least").select(F.col("low").alias("node"), F.col("least").alias("low"))
+            .union(least).distinct())
 
 
 def pagerank(weights: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 2e-6,

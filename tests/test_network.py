@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from flightmart.operators import connected_components, hops_from, pagerank, undirected_nodes
+from flightmart.operators import graph
 from flightmart.plans import network
 from flightmart.plans.facts import current_flights
 from tests.helpers import flight, flights
@@ -41,6 +42,20 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    check = graph._are_stars
+    monkeypatch.setattr(graph, "_are_stars", lambda links: rounds.append(1) or check(links))
+    order = list(range(1001))
+    random.Random(8).shuffle(order)
+    for nodes in (range(1001), order):
+        rounds.clear()
+        chain = spark.createDataFrame(list(zip(nodes, nodes[1:])) + [(2000, 2000)], "src long, dst long")
+        found = {r.node: r.component for r in connected_components(chain).collect()}
+        assert found == {n: 0 for n in range(1001)} | {2000: 2000}
+        assert len(rounds) <= 20
+
+
 def test_pagerank_matches_dense_solution(spark):
     names, edges = random_edges(seed=5)
     nodes = sorted({x for e in edges for x in e})
