@@ -9,6 +9,8 @@ what they stored, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ from flightmart.plans import (
     comparisons,
     dimensions,
     facts,
+    forecasts,
     loads,
     models,
     network,
     operations,
     quality,
+    repairs,
     sketches,
     summaries,
     upkeep,
@@ -170,6 +174,11 @@ def compact_fact_partitions(spark: SparkSession, root: str) -> DataFrame:
     return upkeep.compact_fact_partitions(spark, out)
 
 
+def repair_and_merge_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every delivered row, repaired, into stored current flights."""
+    return repairs.merge_repaired(spark, RawTables(spark, root).flights(), scratch_path(spark, "repaired"))
+
+
 def refresh_airport_day_summary(spark: SparkSession, root: str) -> DataFrame:
     """Take the deliveries in three batches, the last month and the last week
     apart, and return the stored summary."""
@@ -320,6 +329,12 @@ def monthly_rate_revisions(spark, root):
         facts.derive_fact(RawTables(spark, root).flights(), keep=("received_at",)))
 
 
+def forecast_airport_departures(spark, root):
+    """Daily departures per airport expected for 2024, from the flights before it."""
+    return forecasts.forecast_departures(_current(spark, root), models.TRAIN_BEFORE,
+                                         models.SCORE_UNTIL - datetime.timedelta(days=1))
+
+
 def airline_on_time_trend(spark, root):
     return analytics.airline_on_time_trend(_current(spark, root))
 
@@ -504,9 +519,10 @@ def stream_daily_airline_counts(spark, root):
 
 
 def stream_airport_hourly_delays(spark, root):
+    """The hours that the stream published, and those still open at the last delivery."""
     out = scratch_path(spark, "stream-hourly")
     _await(streaming.airport_hourly_delays(RawTables(spark, root).flights_stream(), out, f"{out}/_checkpoint"))
-    return read_published(spark, out, "airport_hourly_delays", streaming.jobs.HOURLY_DELAYS, "month").drop("month")
+    return streaming.read_closed_hours(spark, out).union(streaming.read_open_hours(spark, out))
 
 
 def _schema_of(columns):

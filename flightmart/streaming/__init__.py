@@ -8,6 +8,8 @@ from flightmart.streaming.jobs import (
     enrich_airlines,
     ingest_fact,
     quarantine_late_rows,
+    read_closed_hours,
+    read_open_hours,
     read_sink,
     replace_keys,
     upsert_current,
@@ -19,6 +21,8 @@ __all__ = [
     "enrich_airlines",
     "ingest_fact",
     "quarantine_late_rows",
+    "read_closed_hours",
+    "read_open_hours",
     "read_sink",
     "replace_keys",
     "upsert_current",

@@ -22,7 +22,7 @@ from flightmart.plans.facts import derive_fact
 from flightmart.plans.loads import CURRENT_SCHEMA, merge_current, touched_partitions
 from flightmart.sources.readers import as_declared
 from flightmart.sources.versions import publish_partitions, read_published
-from flightmart.sources.writers import materialize
+from flightmart.sources.writers import materialize, path_exists
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -157,8 +157,8 @@ HOURLY_DELAYS = T.StructType([
     T.StructField("flights", T.LongType()),
     T.StructField("delayed", T.LongType()),
     T.StructField("delay_rate", T.DoubleType()),
-    T.StructField("month", T.DateType()),
 ])
+OPEN_HOURS = T.StructType(HOURLY_DELAYS.fields[:4] + [T.StructField("received_at", T.TimestampNTZType())])
 
 
 def scheduled_departure(dt: F.Column, clock: F.Column) -> F.Column:
@@ -167,48 +167,80 @@ def scheduled_departure(dt: F.Column, clock: F.Column) -> F.Column:
     return F.timestamp_add("MINUTE", clock_minutes(clock), dt.cast("timestamp_ntz"))
 
 
-def _instant(dt: F.Column, clock: F.Column) -> F.Column:
-    """The same wall-clock time as an instant read as UTC, whatever the
-    session time zone (watermarks need a zone-aware timestamp)."""
-    return F.timestamp_seconds(F.unix_date(dt).cast("bigint") * 86400 + clock_minutes(clock).cast("bigint") * 60)
-
-
-def _wall_clock(instant: F.Column) -> F.Column:
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+def _hours_of(batch: DataFrame, lateness_days: int, read_until) -> DataFrame:
+    """Counts per airport and hour, with the latest delivery.  Rows that do not
+    count meet in one group without airport or hour."""
+    next_hour = F.floor(clock_minutes("crs_departure_time") / 60) + 1
+    hour_end = F.timestamp_add("HOUR", next_hour, F.col("dt").cast("timestamp_ntz"))
+    closes = F.timestamp_add("DAY", F.lit(lateness_days), hour_end)
+    counts = F.col("origin_airport").isNotNull() & (F.col("received_at") <= closes)
+    if read_until is not None:
+        counts &= closes >= F.lit(read_until).cast("timestamp_ntz")
+    start = F.timestamp_add("HOUR", F.lit(-1), hour_end)
+    return (batch.select(F.when(counts, F.col("origin_airport")).alias("origin_airport"),
+                         F.when(counts, start).alias("window_start"), "is_delayed", "received_at")
+            .groupBy("origin_airport", "window_start")
+            .agg(F.count(F.lit(1)).alias("flights"), F.count_if("is_delayed").alias("delayed"),
+                 F.max("received_at").alias("received_at")))
 
 
 def airport_hourly_delays(source: DataFrame, root: str, checkpoint: str, lateness_days: int = 3,
-                          trigger: dict | None = None, name: str = "airport_hourly_delays") -> StreamingQuery:
+                          trigger: dict | None = None) -> StreamingQuery:
     """Departures and delayed departures per airport per scheduled clock hour.
 
-    A row counts unless it is received more than ``lateness_days`` after the
-    end of its hour.  The watermark on the scheduled time (one hour more than
-    the lateness, so it never drops a row the rule keeps while rows arrive
-    after their departure) lets Spark close windows and drop their state;
-    each micro-batch's updated windows replace their stored rows, so a
-    window's stored row stops changing once it can no longer change.
+    A row counts unless it is received more than ``lateness_days`` after the end
+    of its hour.  Deliveries are read in the order in which they were received,
+    so an hour can no longer change once one has arrived after that time: it is
+    then published, once.  Flight dates play no part in this, so a flight dated
+    far ahead closes nothing.
+
+    Hours still open are the stream's state.  Every micro-batch reads those that
+    the one before it left, and writes its own folders of closed and of open
+    hours; a batch replayed after a stop writes the same folders again.
     """
-    rows = derive_fact(source, keep=("received_at",)).where(
-        F.col("dt").isNotNull() & F.col("origin_airport").isNotNull() & F.col("crs_departure_time").isNotNull())
-    rows = rows.withColumn("event_time", _instant(F.col("dt"), F.col("crs_departure_time")))
-    next_hour = F.floor(clock_minutes("crs_departure_time") / 60) + 1
-    hour_end = F.timestamp_add("HOUR", next_hour, F.col("dt").cast("timestamp_ntz"))
-    rows = rows.where(F.col("received_at") <= F.timestamp_add("DAY", F.lit(lateness_days), hour_end))
-    counts = (rows.withWatermark("event_time", f"{lateness_days * 24 + 1} hours")
-              .groupBy("origin_airport", F.window("event_time", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("flights"), F.count_if("is_delayed").alias("delayed")))
-    start = _wall_clock(F.col("window.start"))
-    out = counts.select("origin_airport", start.alias("window_start"), "flights", "delayed",
-                        (F.col("delayed") / F.col("flights")).alias("delay_rate"),
-                        F.trunc(F.to_date(start), "month").alias("month"))
+    rows = derive_fact(source, keep=("received_at",))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch.sparkSession, batch, root, name, HOURLY_DELAYS,
-                     ["origin_airport", "window_start"], "month")
+    def close(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _hours(spark, f"{root}/open_hours/batch={batch_id - 1}", OPEN_HOURS)
+        read_until = before.agg(F.max("received_at")).first()[0]
+        hours = materialize(before.unionByName(_hours_of(batch, lateness_days, read_until))
+                            .groupBy("origin_airport", "window_start")
+                            .agg(F.sum("flights").alias("flights"), F.sum("delayed").alias("delayed"),
+                                 F.max("received_at").alias("received_at")))
+        now = F.lit(hours.agg(F.max("received_at")).first()[0]).cast("timestamp_ntz")
+        closes = F.timestamp_add("DAY", F.lit(lateness_days), F.timestamp_add("HOUR", F.lit(1), F.col("window_start")))
+        closed = F.coalesce(closes < now, F.lit(False))
+        _with_rate(hours.where(closed)).write.mode("overwrite").parquet(f"{root}/closed_hours/batch={batch_id}")
+        # One row without an hour carries the time up to which deliveries were read.
+        clock = hours.agg(F.max("received_at").alias("received_at")).select(
+            F.lit(None).cast("string").alias("origin_airport"), F.lit(None).cast("timestamp_ntz").alias("window_start"),
+            F.lit(0).cast("bigint").alias("flights"), F.lit(0).cast("bigint").alias("delayed"), "received_at")
+        left = hours.where(~closed & F.col("window_start").isNotNull())
+        left.unionByName(clock).write.mode("overwrite").parquet(f"{root}/open_hours/batch={batch_id}")
 
-    writer = out.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return _start(rows.writeStream.foreachBatch(close).option("checkpointLocation", checkpoint), trigger)
+
+
+def _hours(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _with_rate(hours: DataFrame) -> DataFrame:
+    return hours.select("origin_airport", "window_start", "flights", "delayed",
+                        (F.col("delayed") / F.col("flights")).alias("delay_rate"))
+
+
+def read_closed_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours published by ``airport_hourly_delays``."""
+    return _hours(spark, f"{root}/closed_hours", HOURLY_DELAYS).select(*HOURLY_DELAYS.fieldNames())
+
+
+def read_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours that the last micro-batch left open, as counted so far."""
+    states = _hours(spark, f"{root}/open_hours", T.StructType(OPEN_HOURS.fields + [T.StructField("batch", T.LongType())]))
+    last = states.agg(F.max("batch")).first()[0]
+    return _with_rate(states.where((F.col("batch") == F.lit(last)) & F.col("window_start").isNotNull()))
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -227,6 +259,8 @@ __all__ = [
     "ingest_fact",
     "late_row_condition",
     "quarantine_late_rows",
+    "read_closed_hours",
+    "read_open_hours",
     "read_sink",
     "replace_keys",
     "scheduled_departure",

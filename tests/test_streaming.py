@@ -9,7 +9,7 @@ from flightmart.plans import dimensions, facts, loads
 from flightmart.sources import as_declared
 from flightmart.sources.schemas import RAW_FLIGHTS
 from flightmart.sources.versions import read_published
-from flightmart.streaming.jobs import DAILY_COUNTS, HOURLY_DELAYS, STREAM_FACT_COLUMNS
+from flightmart.streaming.jobs import DAILY_COUNTS, STREAM_FACT_COLUMNS
 from tests.helpers import airlines, assert_same_rows, flight, flights
 
 
@@ -78,11 +78,31 @@ def test_daily_counts_restart_without_double_counting(spark, workdir):
 
 def test_hourly_delays_and_late_rows(spark, workdir):
     run_in_two_goes(spark, workdir, lambda s: [streaming.airport_hourly_delays(s, workdir, f"{workdir}/ckpt")])
-    got = {(r.origin_airport, str(r.window_start)): (r.flights, r.delayed)
-           for r in read_published(spark, workdir, "airport_hourly_delays", HOURLY_DELAYS, "month").collect()}
+    hours = lambda df: {(r.origin_airport, str(r.window_start)): (r.flights, r.delayed) for r in df.collect()}
+    assert hours(streaming.read_closed_hours(spark, workdir)) == {}
     # The 2022-11-01 row arrives two months late and is not counted; the
     # bad-date row has no hour; 23:59 falls in the 23:00 window.
-    assert got == {("AAA", "2023-01-02 09:00:00"): (5, 3), ("AAA", "2023-01-02 23:00:00"): (1, 0)}
+    assert hours(streaming.read_open_hours(spark, workdir)) == {
+        ("AAA", "2023-01-02 09:00:00"): (5, 3), ("AAA", "2023-01-02 23:00:00"): (1, 0)}
+
+
+def test_each_hour_is_published_once(spark, workdir):
+    inbox = f"{workdir}/inbox"
+    seen = []
+    for i, rows in enumerate([
+        [flight(number="1", dep_delay="5.0"), flight(fl_date="2030-01-01", number="9")],  # dated far ahead
+        [flight(number="2", received="2023-01-05 10:00:00")],                             # just in time
+        [flight(number="3", received="2023-01-05 10:00:01"), flight(fl_date="2023-01-05", dep="2400", received="2023-01-05 10:00:01")],
+        [flight(fl_date="2023-01-05", number="4", dep="2400", received="2023-01-09 00:00:00")],
+        [flight(fl_date="x", received="2023-01-20 00:00:00")],
+    ]):
+        flights(spark, rows).coalesce(1).write.parquet(f"{inbox}/delivery={i}")
+        streaming.airport_hourly_delays(source(spark, inbox), workdir, f"{workdir}/ckpt").awaitTermination()
+        seen.append(sorted((str(r.window_start), r.flights, r.delayed, r.delay_rate)
+                           for r in streaming.read_closed_hours(spark, workdir).collect()))
+    nine, midnight = ("2023-01-02 09:00:00", 2, 1, 0.5), ("2023-01-06 00:00:00", 2, 0, 0.0)
+    assert seen == [[], [], [nine], [nine], [nine, midnight]]
+    assert [str(r.window_start) for r in streaming.read_open_hours(spark, workdir).collect()] == ["2030-01-01 09:00:00"]
 
 
 def test_quarantine_and_enrichment(spark, workdir):
