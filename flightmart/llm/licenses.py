@@ -88,6 +88,18 @@ LICENSES = (
     ("llama", "llama", r"llama ([234] )?community license( agreement)?"),
     ("openrail", "openrail", r"(creativeml |bigscience )?openrail( m)?"),
 )
+#: Names of one word that mean nothing but the license.
+UNMISTAKABLE = ("cc0-1.0", "unlicense", "wtfpl", "openrail")
+#: SPDX identifiers that differ from the label, and the abbreviations that mark
+#: an identifier also where nothing else speaks of licenses.
+SPDX_IDS = {"boost-1.0": "bsl-1.0", "bsl-1.1": "busl-1.1", "ogl-3.0": "ogl-uk-3.0"}
+ABBREVIATIONS = ("gpl", "lgpl", "agpl", "gfdl", "mpl", "epl", "cddl", "eupl", "osl", "afl", "ofl", "odbl", "sspl", "cc")
+#: Label, name and version in the notice that starts a source file.
+FILE_HEADERS = (
+    ("gpl-1.0", "general", "1( 0)?"), ("gpl-2.0", "general", "2( 0)?"), ("gpl-3.0", "general", "3( 0)?"),
+    ("lgpl-2.0", "(library|lesser) general", "2( 0)?"), ("lgpl-2.1", "lesser general", "2 1"),
+    ("lgpl-3.0", "lesser general", "3( 0)?"), ("agpl-3.0", "affero general", "3( 0)?"),
+)
 #: Words around a name, priority and weight: a whole notice, an identifier, a
 #: mention with the word license, and the bare name of a license that cannot
 #: be taken for anything else.
@@ -136,9 +148,19 @@ def _rule(label, keywords, pattern, priority, weight, phrase=False) -> Rule:
 def license_rules() -> list[Rule]:
     """All rules in order of priority; forms and licenses combine."""
     rules = [_rule(label, phrase.split()[0], phrase, 1, 0.6, True) for phrase, label in PHRASES]
+    # Of two rules for the same words the first counts: an identifier names the license exactly.
+    for label, _, _ in LICENSES:
+        words = re.sub("[-.]", " ", SPDX_IDS.get(label, label)) + "( only| or later)?"
+        rules.append(_rule(label, "spdx", f"spdx license identifier {words}", 4, 1.0))
+        if words.split()[0] in ABBREVIATIONS:
+            rules.append(_rule(label, words.split()[0], words, 2, 0.7))
     rules += [_rule(label, keyword, form.format(f"({name})"), priority, weight)
               for label, keyword, name in LICENSES for form, priority, weight in FORMS]
-    rules += [_rule(label, keyword, name, 1, 0.6) for label, keyword, name in LICENSES if " " in name]
+    rules += [_rule(label, keyword, name, 1, 0.6) for label, keyword, name in LICENSES
+              if label in UNMISTAKABLE or not re.fullmatch(name, keyword)]
+    rules += [_rule(label, "gnu", f"gnu {name} public license as published by the free software foundation "
+                                  f"(either )?version {version} of the license", 5, 1.0)
+              for label, name, version in FILE_HEADERS]
     rules += [_rule(*notice) for notice in NOTICES]
     return sorted(rules, key=lambda r: -r.priority)
 

@@ -1,7 +1,7 @@
 import random
 from re import _parser
 
-from flightmart.llm.licenses import PHRASES, license_report, license_rules
+from flightmart.llm.licenses import LICENSES, PHRASES, SPDX_IDS, license_report, license_rules
 from tests.llm.brute import words
 
 TEXTS = {
@@ -74,3 +74,29 @@ def test_notices_that_stand_alone(spark):
              "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit"}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {list(texts)[x.doc_id]: x.labels for x in license_report(docs).collect()} == texts
+
+
+def _labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [set(filter(None, x.labels.split(","))) for x in license_report(docs).orderBy("doc_id").collect()]
+
+
+def test_words_that_also_name_licenses_are_no_notice(spark):
+    texts = ["Boost your sales today", "compressed with zlib", "Python 2.0 and PHP 3.01", "the ISC students of MIT", "unlicensed copies"]
+    assert _labels(spark, texts) == [set()] * len(texts)
+    assert _labels(spark, ["Boost Software License 1.0", "the zlib license"]) == [{"boost-1.0"}, {"zlib"}]
+
+
+def test_every_license_is_found_by_its_spdx_identifier(spark):
+    known = [label for label, _, _ in LICENSES]
+    found = _labels(spark, [f"SPDX-License-Identifier: {SPDX_IDS.get(label, label).upper()}" for label in known])
+    assert [label for label, own in zip(known, found) if label not in own] == []
+    assert _labels(spark, ["license = GPL-3.0-or-later", "MPL-2.0"]) == [{"gpl-3.0"}, {"mpl-2.0"}]
+
+
+def test_file_headers_give_the_version(spark):
+    header = ("you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by "
+              "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    found = _labels(spark, [header.format("", ",", 3), header.format("", ";", 2), header.format("Lesser ", ";", 2.1),
+                            header.format("Affero ", ",", 3), "subject to the terms of the Mozilla Public License, v. 2.0."])
+    assert found == [{"gpl", "gpl-3.0"}, {"gpl", "gpl-2.0"}, {"gpl", "lgpl-2.1"}, {"gpl", "agpl-3.0"}, {"mpl-2.0"}]
