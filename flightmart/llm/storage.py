@@ -1,18 +1,5 @@
 """Intermediate results kept in the cluster's shared folder."""
 
-from __future__ import annotations
+from flightmart.sources import stored
 
-from pyspark.sql import DataFrame
-
-from flightmart.sources import scratch_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps start from the written rows, so a lost executor costs only the
-    tasks it was running, and each step reads only the columns it needs.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

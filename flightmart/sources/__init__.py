@@ -20,6 +20,7 @@ from flightmart.sources.writers import (
     replace_partitions,
     scratch_path,
     shared_dir,
+    stored,
 )
 
 __all__ = [
@@ -39,5 +40,6 @@ __all__ = [
     "schemas",
     "scratch_path",
     "shared_dir",
+    "stored",
     "table_path",
 ]
