@@ -11,6 +11,7 @@ from flightmart.functions import to_int, to_iso_date
 from flightmart.operators import join_dimension
 from flightmart.plans.facts import derive_fact
 from flightmart.sources.schemas import FACT_COLUMNS
+from flightmart.sources.writers import stored
 
 # Validation rules in name order: rule name and the failing condition.
 RULES = (
@@ -40,14 +41,32 @@ def validate_flight_rows(raw: DataFrame) -> DataFrame:
     return bad.select("source_file", "fl_date", "op_carrier", "op_carrier_fl_num", "reasons")
 
 
+#: Up to so many repeated lines, their hashes are sent to every executor.
+BROADCAST_LINES = 5_000_000
+
+
+def _possible_repeats(raw: DataFrame, line: list[str]) -> DataFrame:
+    """The rows whose line has a hash that another row has too.
+
+    Only hashes are shuffled for this; whole rows are when repeats abound.
+    """
+    hashed = raw.withColumn("_line", F.xxhash64(*line))
+    repeated = stored(hashed.groupBy("_line").agg(F.count(F.lit(1)).alias("_c")).where("_c > 1").select("_line"),
+                      "repeated-lines")
+    how = "broadcast" if repeated.count() <= BROADCAST_LINES else "shuffle_hash"
+    return hashed.join(repeated.hint(how), "_line", "left_semi").drop("_line")
+
+
 def duplicate_flight_rows(raw: DataFrame) -> DataFrame:
     """Raw lines delivered more than once, in one file or again later.
 
-    Two aggregations, both combined map-side: first per (line, file), then per
+    Lines are compared in full, but only those whose hash repeats.  Two
+    aggregations, both combined map-side: first per (line, file), then per
     line, which also yields the number of distinct files without a distinct
     aggregate.
     """
     line = [c for c in raw.columns if c not in ("source_file", "received_at")]
+    raw = _possible_repeats(raw, line)
     per_file = raw.groupBy(*line, "source_file").agg(
         F.count(F.lit(1)).alias("_c"), F.min("received_at").alias("_first"), F.max("received_at").alias("_last"))
     per_line = per_file.groupBy(*line).agg(

@@ -3,7 +3,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from flightmart.plans import dimensions, facts
+from flightmart.plans import dimensions, facts, quality
 from tests.helpers import airlines, airports, flight, flights
 
 
@@ -213,3 +213,15 @@ def test_generic_measures_and_breakdowns(spark):
               analytics.cause_breakdown(fact, "main_delay_reason", "airline_iata_code").collect()}
     assert shares == {("AA", "carrier"): 1.0, ("BB", "nas"): 1.0, (None, "security"): 1.0}
     assert count_distinct_keys(fact.select("airline_iata_code"), "airline_iata_code") == 4
+
+
+@pytest.mark.parametrize("broadcast_lines", [0, 10])
+def test_duplicate_lines_are_compared_in_full(spark, monkeypatch, broadcast_lines):
+    """Two lines that differ only in which of two columns is NULL have equal hashes."""
+    monkeypatch.setattr(quality, "BROADCAST_LINES", broadcast_lines)
+    raw = flights(spark, [flight(number="1"), flight(number="1", source="flights/2023/01/04/batch_0.csv"),
+                          flight(number="2", dep_time=None, dep_delay="5"), flight(number="2", dep_time="5", dep_delay=None),
+                          flight(number="3")])
+    found = quality.duplicate_flight_rows(raw)
+    assert [(r.op_carrier_fl_num, r.copies, r.files) for r in found.collect()] == [("1", 2, 2)]
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
