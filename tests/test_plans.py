@@ -5,6 +5,7 @@ pruning on the stored fact."""
 import contextlib
 import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,15 @@ def tables(spark, data_dir):
     return RawTables(spark, os.path.join(data_dir, "sf0.001"))
 
 
+def test_fact_derivation_is_short_enough_to_compile(spark, data_dir):
+    """The JVM only interprets methods above 8,000 bytes of bytecode."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        facts.derive_fact(tables(spark, data_dir).flights(), keep=("received_at",)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_current_flights_cuts_top1_on_both_sides(spark, data_dir):
     p = plan(facts.current_flights(tables(spark, data_dir).flights()))
     assert p.count("WindowGroupLimit") >= 2 and "Partial" in p and "Final" in p
@@ -63,8 +73,7 @@ def test_stored_fact_prunes_partitions(spark, data_dir, workdir):
 
 def test_merge_reads_only_touched_partitions(spark, workdir):
     from flightmart.plans.loads import CURRENT, CURRENT_SCHEMA, touched_partitions
-    from tests.helpers import flight, flights
-
+    
     rows = facts.derive_fact(flights(spark, [flight(fl_date=f"2023-0{m}-02", number=str(m)) for m in range(1, 7)]),
                              keep=("received_at",))
     loads.merge_current(spark, rows, workdir)
