@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions import clock_minutes
 from flightmart.operators import connected_components, hops_from, pagerank, undirected_nodes
-from flightmart.sources.writers import materialize
+from flightmart.sources.writers import materialize, stored
 
 
 def _with_codes(current: DataFrame) -> DataFrame:
@@ -19,6 +19,14 @@ def _operated(current: DataFrame) -> F.Column:
     return ~F.coalesce(F.col("is_cancelled"), F.lit(False))
 
 
+def route_counts(current: DataFrame) -> DataFrame:
+    """(src, dst, flights, operated) per directed route, stored: the flights are
+    read once, however often a report goes over the network."""
+    coded = _with_codes(current)
+    return stored(coded.groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"))
+                  .agg(F.count(F.lit(1)).alias("flights"), F.count_if(_operated(coded)).alias("operated")), "routes")
+
+
 def route_lifespan(current: DataFrame) -> DataFrame:
     """First and last flight date, active days and flights per directed route."""
     df = _with_codes(current).where(F.col("dt").isNotNull())
@@ -98,41 +106,33 @@ def same_day_connections(current: DataFrame, min_gap: int = 45, max_gap: int = 1
 def route_components(current: DataFrame) -> DataFrame:
     """Connected groups of airports (direction ignored), named by their
     smallest code, with their size."""
-    edges = _with_codes(current).select(F.col("origin_airport").alias("src"),
-                                        F.col("destination_airport").alias("dst")).distinct()
-    labels = connected_components(edges)
+    labels = connected_components(route_counts(current))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("node").alias("airport"), "component", "size")
 
 
 def airport_pagerank(current: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of airports over operated departures weighted by flight counts."""
-    coded = _with_codes(current)
-    nodes = undirected_nodes(coded.select(F.col("origin_airport").alias("src"),
-                                          F.col("destination_airport").alias("dst")))
-    weights = (coded.where(_operated(coded) & (F.col("origin_airport") != F.col("destination_airport")))
-               .groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"))
-               .agg(F.count(F.lit(1)).cast("double").alias("w")))
-    ranks = pagerank(weights, nodes, damping=damping)
+    routes = route_counts(current)
+    weights = routes.where("operated > 0 and src != dst").select("src", "dst", F.col("operated").cast("double").alias("w"))
+    ranks = pagerank(weights, undirected_nodes(routes), damping=damping)
     return ranks.select(F.col("node").alias("airport"), "rank")
 
 
-def busiest_origin(current: DataFrame) -> str | None:
+def busiest_origin(routes: DataFrame) -> str | None:
     """The departure airport with the most flights (ties: smallest code)."""
-    top = (_with_codes(current).groupBy("origin_airport").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("origin_airport").asc()).limit(1).collect())
-    return top[0]["origin_airport"] if top else None
+    top = (routes.groupBy("src").agg(F.sum("flights").alias("n"))
+           .orderBy(F.col("n").desc(), F.col("src").asc()).limit(1).collect())
+    return top[0]["src"] if top else None
 
 
 def hops_from_hub(current: DataFrame) -> DataFrame:
     """Fewest operated legs from the busiest departure airport to each airport."""
-    hub = busiest_origin(current)
-    coded = _with_codes(current)
+    routes = route_counts(current)
+    hub = busiest_origin(routes)
     if hub is None:
-        return coded.sparkSession.createDataFrame([], "airport string, hops int, hub string")
-    edges = coded.where(_operated(coded)).select(F.col("origin_airport").alias("src"),
-                                                 F.col("destination_airport").alias("dst"))
-    reached = hops_from(edges, hub)
+        return routes.sparkSession.createDataFrame([], "airport string, hops int, hub string")
+    reached = hops_from(routes.where("operated > 0"), hub)
     return reached.select(F.col("node").alias("airport"), F.col("hops").cast("int"), F.lit(hub).alias("hub"))
 
 

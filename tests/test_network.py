@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from flightmart.operators import connected_components, hops_from, pagerank, undirected_nodes
@@ -159,3 +160,15 @@ def test_route_reliability_counts_good_flights(spark):
                           flight(number="4", origin="CCC"), flight(number="5", dest="AAA"), flight(number="6", dest=None)])
     got = {(r.origin_airport, r.destination_airport): r.reliability for r in network.route_reliability(current_flights(raw)).collect()}
     assert got == {("AAA", "BBB"): (1 + 20 * 0.5) / 23, ("CCC", "BBB"): (1 + 20 * 0.5) / 21}
+
+
+@pytest.mark.parametrize("report, operator", [("route_components", "connected_components"),
+                                              ("airport_pagerank", "pagerank"), ("hops_from_hub", "hops_from")])
+def test_network_reports_read_the_flights_once(spark, monkeypatch, report, operator):
+    """The graph operators get stored routes, not a plan that selects current flights again."""
+    given = []
+    original = getattr(network, operator)
+    monkeypatch.setattr(network, operator, lambda edges, *more, **named: given.append(edges) or original(edges, *more, **named))
+    current = current_flights(flights(spark, [flight(), flight(number="2", origin="BBB", dest="AAA")]))
+    assert {r.airport for r in getattr(network, report)(current).collect()} == {"AAA", "BBB"}
+    assert "Window" not in given[0]._jdf.queryExecution().executedPlan().toString()
