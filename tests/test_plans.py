@@ -13,6 +13,7 @@ from flightmart import jobs
 from flightmart.plans import analytics, dimensions, facts, loads
 from flightmart.sources import RawTables
 from flightmart.sources.schemas import FCT_FLIGHTS
+from tests.helpers import flight, flights
 
 
 def plan(df) -> str:
@@ -35,6 +36,16 @@ def test_fact_derivation_is_short_enough_to_compile(spark, data_dir):
     assert sizes and max(sizes) < 8000
 
 
+def test_daily_load_joins_the_last_days_without_moving_the_flights(spark, workdir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(loads, "replace_partitions", lambda df, path, by: kept.append(df))
+    monkeypatch.setattr(loads, "rebuild_dim_date", lambda spark, root: None)
+    loads.load_daily(spark, flights(spark, [flight(), flight(number="2", received="2023-01-04 03:00:00")]), workdir)
+    p = plan(kept[0])
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
+    assert [r.flight_number for r in kept[0].collect()] == [2]
+
+
 def test_current_flights_cuts_top1_on_both_sides(spark, data_dir):
     p = plan(facts.current_flights(tables(spark, data_dir).flights()))
     assert p.count("WindowGroupLimit") >= 2 and "Partial" in p and "Final" in p
@@ -73,7 +84,8 @@ def test_stored_fact_prunes_partitions(spark, data_dir, workdir):
 
 def test_merge_reads_only_touched_partitions(spark, workdir):
     from flightmart.plans.loads import CURRENT, CURRENT_SCHEMA, touched_partitions
-    
+    from tests.helpers import flight, flights
+
     rows = facts.derive_fact(flights(spark, [flight(fl_date=f"2023-0{m}-02", number=str(m)) for m in range(1, 7)]),
                              keep=("received_at",))
     loads.merge_current(spark, rows, workdir)
