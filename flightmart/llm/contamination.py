@@ -2,7 +2,7 @@
 
 The words of the benchmark get numbers in sorted order; every other word is 0.
 Each task sorts the suffixes of its documents' numbered words, a shard of some
-million words at a time, and looks up every benchmark suffix by binary search.
+hundred thousand words at a time, and looks up every benchmark suffix by binary search.
 Runs of neighbouring hits join into the longest verbatim matches.  No document
 leaves its task, so nothing is shuffled whatever passages are common.
 
@@ -13,6 +13,7 @@ each report their matches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import repeat
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.words import plain_words, text_function
 
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 250_000
 BLOCK_WORDS = 2_000_000
 
 _MATCH = pa.struct([("item_id", pa.string()), ("doc_start", pa.int64()), ("item_start", pa.int64()),
@@ -52,19 +53,20 @@ class BenchmarkWindows:
                 low.append(cut + [0] * (window - length))
                 high.append(cut + [top] * (window - length))
                 where.append((k, start, length))
-        self.low = self._keys(np.array(low, dtype=np.int64).reshape(-1, window).T)
-        self.high = self._keys(np.array(high, dtype=np.int64).reshape(-1, window).T)
+        self.low = self._keys(np.array(low, dtype=np.int64).reshape(-1, window).T.__getitem__, len(low))
+        self.high = self._keys(np.array(high, dtype=np.int64).reshape(-1, window).T.__getitem__, len(high))
         self.where = np.array(where, dtype=np.int64).reshape(-1, 3)
 
-    def _keys(self, columns) -> list[np.ndarray]:
-        """``columns[i]`` holds word i of every sequence; several words share a key."""
+    def _keys(self, column: Callable[[int], np.ndarray], n: int) -> list[np.ndarray]:
+        """``column(i)`` gives word i of all ``n`` sequences, one column in memory
+        at a time; several words share a key."""
         keys = []
         for first in range(0, self.window, self.words_per_key):
-            key = np.zeros(len(columns[0]), dtype=np.int64)
+            key = np.zeros(n, dtype=np.int64)
             for i in range(first, first + self.words_per_key):
                 key <<= self.bits
                 if i < self.window:
-                    key |= columns[i]
+                    key |= column(i)
             keys.append(key)
         return keys
 
@@ -73,7 +75,7 @@ class BenchmarkWindows:
         in a shard of numbered words."""
         suffixes = np.flatnonzero(numbers)
         padded = np.concatenate([numbers, np.zeros(self.window, dtype=np.int64)])
-        keys = self._keys([padded[suffixes + i] for i in range(self.window)])
+        keys = self._keys(lambda i: padded[i:][suffixes], len(suffixes))
         order = np.lexsort(keys[::-1])
         suffixes, keys = suffixes[order], [key[order] for key in keys]
         begin = np.searchsorted(keys[0], self.low[0], "left")

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 
@@ -44,6 +45,19 @@ def test_matches_are_the_longest_and_located():
     assert [(m["doc_start"], m["item_start"], m["length"]) for m in found["matches"]] == [(1, 1, 4), (6, 0, 3)]
 
 
+def test_long_corpora_are_searched_in_little_memory():
+    """What a search holds at once depends on neither the number of texts nor the window."""
+    index = BenchmarkWindows([("q", plain_words("a b c d e f g h i j k"))], 10)
+    texts = ["a b c d e x " * 1000] * 200
+    tracemalloc.start()
+    try:
+        found = index.search(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [row["n_words"] for row in found] == [6000] * 200 and peak < 40e6
+
+
 def test_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     empty = spark.createDataFrame([], "item_id long, text string")
