@@ -6,6 +6,7 @@ from flightmart.functions.scalar import (
     cause_label,
     clock_minutes,
     clock_text,
+    clock_texts,
     composite_key,
     haversine_miles,
     is_numeric_text,
@@ -16,6 +17,7 @@ from flightmart.functions.scalar import (
     text_flag,
     to_float,
     to_int,
+    to_ints,
     to_iso_date,
     type_rank,
     whole_number,
@@ -27,6 +29,7 @@ __all__ = [
     "cause_label",
     "clock_minutes",
     "clock_text",
+    "clock_texts",
     "composite_key",
     "haversine_miles",
     "is_numeric_text",
@@ -37,6 +40,7 @@ __all__ = [
     "text_flag",
     "to_float",
     "to_int",
+    "to_ints",
     "to_iso_date",
     "type_rank",
     "whole_number",

@@ -4,12 +4,14 @@ from pyspark.sql import functions as F
 from flightmart.functions import (
     clock_minutes,
     clock_text,
+    clock_texts,
     composite_key,
     main_cause,
     numeric_flag,
     positive_flag,
     to_float,
     to_int,
+    to_ints,
     to_iso_date,
     type_rank,
 )
@@ -34,6 +36,16 @@ def test_to_int_truncates_and_rejects_junk(spark, ansi):
     assert got == [7, -7, 123, 340, 12, None, None, None, None, None, None, None, 1000, 0]
 
 
+def test_rows_of_numbers_equal_single_ones(spark, ansi):
+    """Plain rows, cast as one array, and odd ones give what each text gives alone."""
+    texts = ["7.9", "-7.9", " 340", "1,200", "5d", "1e3", "--5", "5-5", ".", ".5", "5.", "1.2.3", "99999999999", "0012", None]
+    df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    assert df.where(~to_ints(["a", "b"]).eqNullSafe(F.array(to_int("a"), to_int("b")))).count() == 0
+    clocks = [0, 59, 2400, 9999, 10000, -5, None]
+    df = spark.createDataFrame([(a, b) for a in clocks for b in clocks], "a int, b int")
+    assert df.where(~clock_texts([F.col("a"), F.col("b")]).eqNullSafe(F.array(clock_text("a"), clock_text("b")))).count() == 0
+
+
 def test_to_float_and_dates(spark, ansi):
     assert values(spark, to_float, [" -73.5", "40.25 ", "x", None]) == [-73.5, 40.25, None, None]
     import datetime
