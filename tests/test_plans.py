@@ -46,6 +46,15 @@ def test_daily_load_joins_the_last_days_without_moving_the_flights(spark, workdi
     assert [r.flight_number for r in kept[0].collect()] == [2]
 
 
+def test_merged_flights_are_stored_in_columns(spark, workdir):
+    """Later steps read the few columns they need, not whole rows."""
+    rows = facts.derive_fact(flights(spark, [flight()]), keep=("received_at",))
+    loads.merge_current(spark, rows, workdir)
+    for part in loads.merge_versions(spark, rows, workdir):
+        p = plan(part.select("month"))
+        assert "Scan parquet" in p and "ExistingRDD" not in p and part.count() == 1
+
+
 def test_current_flights_cuts_top1_on_both_sides(spark, data_dir):
     p = plan(facts.current_flights(tables(spark, data_dir).flights()))
     assert p.count("WindowGroupLimit") >= 2 and "Partial" in p and "Final" in p
