@@ -46,6 +46,15 @@ def test_daily_load_joins_the_last_days_without_moving_the_flights(spark, workdi
     assert [r.flight_number for r in kept[0].collect()] == [2]
 
 
+def test_resumed_appends_pick_deliveries_without_moving_the_flights(spark, workdir, monkeypatch):
+    kept = []
+    monkeypatch.setattr(loads, "append_partitioned", lambda df, path, by: kept.append(df))
+    assert loads.resume_fact_appends(spark, flights(spark, [flight(), flight(number="2")]), workdir) == 1
+    p = plan(kept[0])
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
+    assert kept[0].count() == 2
+
+
 def test_merged_flights_are_stored_in_columns(spark, workdir):
     """Later steps read the few columns they need, not whole rows."""
     rows = facts.derive_fact(flights(spark, [flight()]), keep=("received_at",))
